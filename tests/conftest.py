@@ -5,8 +5,14 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+REPO_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package too, so they need it on their path.
+    os.environ["PYTHONPATH"] = os.pathsep.join(
+        p for p in (REPO_ROOT, os.environ.get("PYTHONPATH")) if p)
     checkpoints = tempfile.mkdtemp(prefix="textsift-tests-")
     session = (
         SparkSession.builder.master("local[8]")

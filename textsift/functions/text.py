@@ -153,6 +153,10 @@ def _ngrams_of(tokens: Column, n: int) -> Column:
 
 
 def word_ngrams(tokens: Column, max_n: int) -> Column:
-    """All 1- to ``max_n``-grams of a token array, space-joined, in position order per n."""
+    """All 1- to ``max_n``-grams of a token array, space-joined, in position order per n.
+
+    ``tokens`` should be a plain column reference: it is used inside lambdas,
+    where Spark would re-evaluate a computed expression for every element.
+    """
     parts = [tokens] + [_ngrams_of(tokens, n) for n in range(2, max_n + 1)]
     return parts[0] if len(parts) == 1 else F.concat(*parts)

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from textsift.session import ship_package
+
 BROADCAST_TOKEN_ROWS = 2_000_000
 
 
@@ -97,6 +99,7 @@ def sentence_embeddings(docs: DataFrame, text_col: str, make_encoder: Callable[[
     ``make_encoder()`` is called once per Python worker and returns a function
     from a 1-D array of texts to an ``(n, dim)`` array.
     """
+    ship_package(docs.sparkSession)
     encode = predict_batch_udf(make_encoder, return_type=T.ArrayType(T.FloatType()),
                                batch_size=batch_size, input_tensor_shapes=None)
     return docs.withColumn(out_col, encode(F.coalesce(F.col(text_col), F.lit(""))))

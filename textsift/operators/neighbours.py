@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textsift.session import ship_package
+
 CANDIDATE_SCHEMA = "test_id long, train_id long, train_label int, dist double"
 
 
@@ -66,14 +68,18 @@ def knn_vote(train: DataFrame, test: DataFrame, k: int, width: int,
 
     ``train`` has ``id, label, indices, values``; ``test`` has ``id, indices, values``.
     """
+    ship_package(train.sparkSession)
     n_train = train.count()
     n_test = test.count()
     b_train = max(1, math.ceil(n_train / block_rows))
     b_test = max(1, math.ceil(n_test / block_rows))
-    tr = (train.select("id", F.col("label").cast("int").alias("label"), "indices", "values")
+    # Fresh aliases on both sides: train and test often come from one table.
+    tr = (train.select(F.col("id").alias("id"), F.col("label").cast("int").alias("label"),
+                       F.col("indices").alias("indices"), F.col("values").alias("values"))
           .withColumn("rb", F.pmod(F.xxhash64("id"), F.lit(b_train)).cast("int"))
           .withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(b_test - 1)))))
-    te = (test.select("id", "indices", "values")
+    te = (test.select(F.col("id").alias("id"), F.col("indices").alias("indices"),
+                      F.col("values").alias("values"))
           .withColumn("tb", F.pmod(F.xxhash64("id"), F.lit(b_test)).cast("int"))
           .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(b_train - 1)))))
     cand = (te.groupBy("tb", "rb").cogroup(tr.groupBy("tb", "rb"))

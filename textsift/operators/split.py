@@ -101,15 +101,18 @@ def _thresholds(keyed: DataFrame, id_col: str, strata: str | None,
     return bounds
 
 
-def _member(bounds: dict, strata: str | None, id_col: str) -> Column:
+def _member(bounds: dict, strata: str | None, id_col: str, key: Column | None = None) -> Column:
     """Boolean column: the row is among its stratum's smallest keys."""
+    key = F.col(KEY) if key is None else key
+    ident_col = F.col(id_col)
+
     def inside(bound):
         if bound is None:
             return F.lit(False)
         if bound == "all":
             return F.lit(True)
-        key, ident = bound
-        return (F.col(KEY) < F.lit(key)) | ((F.col(KEY) == F.lit(key)) & (F.col(id_col) <= F.lit(ident)))
+        k, ident = bound
+        return (key < F.lit(k)) | ((key == F.lit(k)) & (ident_col <= F.lit(ident)))
     if strata is None:
         return inside(bounds.get(None))
     expr = F.lit(False)
@@ -124,25 +127,32 @@ def _histogram(keyed: DataFrame, strata: str | None) -> dict:
     return {((r[strata] if strata else None), r[BUCKET]): r["count"] for r in rows}
 
 
-def exact_split(df: DataFrame, id_col: str, test_fraction: float, seed: int = 42,
-                strata: str | None = None, split_col: str = "split",
-                hex_digits: int = 3) -> DataFrame:
-    """Add ``split`` ('train' / 'test') with exact per-stratum sizes.
+def split_column(keys: DataFrame, id_col: str, test_fraction: float, seed: int = 42,
+                 strata: str | None = None, hex_digits: int = 3) -> Column:
+    """A row-local ``'train'``/``'test'`` expression with exact per-stratum test sizes.
 
-    ``strata=None`` is a plain random split.  Rows with a null stratum form
-    their own stratum.  The input is read three times (histogram, boundary
-    ranks, assignment); pass a persisted or narrow projection.
+    ``keys`` holds the rows to split (only ``id_col`` and ``strata`` are read).
+    The returned expression needs only those two columns, so it can be applied
+    to any table with the same rows (for example the feature table) without a
+    join.  ``strata=None`` is a plain random split; a null stratum is its own
+    stratum.
     """
-    keyed = _with_keys(df, id_col, seed, "", hex_digits)
+    keyed = _with_keys(keys.select(id_col, *([strata] if strata else [])), id_col, seed, "", hex_digits)
     hist = _histogram(keyed, strata)
     counts: dict = {}
     for (c, _), m in hist.items():
         counts[c] = counts.get(c, 0) + m
     quota = stratified_quotas(counts, test_fraction)
     bounds = _thresholds(keyed, id_col, strata, quota, hist)
-    member = _member(bounds, strata, id_col)
-    return (keyed.withColumn(split_col, F.when(member, "test").otherwise("train"))
-                 .drop(KEY, BUCKET))
+    member = _member(bounds, strata, id_col, key=seeded_key(id_col, seed))
+    return F.when(member, F.lit("test")).otherwise(F.lit("train"))
+
+
+def exact_split(df: DataFrame, id_col: str, test_fraction: float, seed: int = 42,
+                strata: str | None = None, split_col: str = "split",
+                hex_digits: int = 3) -> DataFrame:
+    """Add ``split`` ('train' / 'test') with exact per-stratum sizes (see :func:`split_column`)."""
+    return df.withColumn(split_col, split_column(df, id_col, test_fraction, seed, strata, hex_digits))
 
 
 def exact_sample(df: DataFrame, id_col: str, size: int, seed: int = 42, salt: str = "sample",

@@ -32,37 +32,56 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from textsift.session import ship_package
+
 TERM_COUNT_TYPE = T.ArrayType(T.StructType([
     T.StructField("term", T.StringType()),
     T.StructField("n", T.LongType()),
 ]))
 
 
-def term_counts(terms: Column) -> Column:
-    """Distinct terms of an array with their occurrence counts, computed in-row.
+def add_term_counts(df: DataFrame, terms_col: str = "terms", out_col: str = "term_counts") -> DataFrame:
+    """Add the distinct terms of an array column with their occurrence counts, in-row.
 
     Sorting puts equal terms next to each other; the start of each run of equal
     terms gives the distinct term and the distance to the next start its count.
+    The sorted array and the run starts are materialised as columns first:
+    Spark evaluates an expression inside a lambda once per element, so lambdas
+    must only reference plain columns.
     """
-    s = F.array_sort(terms)
-    starts = F.filter(F.transform(s, lambda _t, i: i),
-                      lambda i: F.when(i == 0, F.lit(True)).otherwise(s[i] != s[i - 1]))
+    staged = df.withColumn("_tc_sorted", F.sort_array(F.col(terms_col)))
+    s = F.col("_tc_sorted")
+    staged = staged.withColumn("_tc_starts", F.filter(
+        F.transform(s, lambda _t, i: i),
+        lambda i: F.when(i == 0, F.lit(True)).otherwise(s[i] != s[i - 1])))
+    starts = F.col("_tc_starts")
 
     def nxt(j):
         return F.when(j + 1 < F.size(starts), starts[j + 1]).otherwise(F.size(s))
 
-    return F.transform(starts, lambda st, j: F.struct(
+    counts = F.transform(starts, lambda st, j: F.struct(
         s[st].alias("term"), (nxt(j) - st).cast("long").alias("n")))
+    return staged.withColumn(out_col, counts).drop("_tc_sorted", "_tc_starts")
+
+
+def explode_counts(docs: DataFrame, counts_col: str, *keep: str) -> DataFrame:
+    """Rows ``(keep..., term, n)`` of an in-row term-count array.
+
+    ``inline_outer`` plus a null filter instead of ``inline``: for ``inline``
+    the optimizer infers a ``size(array) > 0`` filter and pushes it below the
+    staged projections, re-inlining the whole array computation into lambdas.
+    """
+    return docs.select(*keep, F.inline_outer(counts_col)).where(F.col("term").isNotNull())
 
 
 def doc_term_counts(docs: DataFrame, id_col: str, counts_col: str = "term_counts") -> DataFrame:
     """Long form ``(id, term, n)`` of the in-row term counts."""
-    return docs.select(id_col, F.inline(counts_col))
+    return explode_counts(docs, counts_col, id_col)
 
 
 def term_statistics(docs: DataFrame, counts_col: str = "term_counts") -> DataFrame:
     """``(term, n_occurrences, doc_freq)`` over all documents: one shuffle on term."""
-    return (docs.select(F.inline(counts_col))
+    return (explode_counts(docs, counts_col)
             .groupBy("term")
             .agg(F.sum("n").alias("n_occurrences"), F.count(F.lit(1)).alias("doc_freq")))
 
@@ -202,6 +221,7 @@ def approximate_top_terms(docs: DataFrame, tokens_col: str, max_terms: int,
     counts one partition at a time), the summaries are summed by term in one
     small shuffle, and the top ``max_terms`` are kept.
     """
+    ship_package(docs.sparkSession)
     capacity = max(max_terms, int(2.0 / relative_error)) + 1
     summaries = docs.select(F.col(tokens_col).alias("tokens")).mapInPandas(
         _frequent_items_summary(capacity), "term string, est long")

@@ -29,6 +29,65 @@ from textsift.sources.corpus import (
 CORPORA = ("news_wire", "news_labelled", "mail_messages")
 MAIL_CLASS_NAMES = {0: "Legitimate", 1: "Phishing"}
 
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# jobs whose result plain SQL can state; the tests compare the jobs with it.
+
+CORPUS_SHAPE_SQL = """
+SELECT 'news_wire' AS table_name, count(*)::BIGINT AS n_rows, 6 AS n_columns FROM news_wire
+UNION ALL SELECT 'news_labelled', count(*)::BIGINT, 4 FROM news_labelled
+UNION ALL SELECT 'mail_messages', count(*)::BIGINT, 7 FROM mail_messages
+"""
+
+CLASS_DISTRIBUTION_SQL = """
+WITH labelled AS (
+  SELECT 'news_wire' AS corpus, CASE WHEN feed = 'fake' THEN 1 ELSE 0 END AS label FROM news_wire
+  UNION ALL SELECT 'news_labelled', label FROM news_labelled
+  UNION ALL SELECT 'mail_messages', label FROM mail_messages
+), counts AS (
+  SELECT corpus, label::INTEGER AS label, count(*)::BIGINT AS n_rows
+  FROM labelled WHERE label IS NOT NULL GROUP BY corpus, label
+)
+SELECT corpus, label, n_rows,
+       n_rows / sum(n_rows) OVER (PARTITION BY corpus) AS share,
+       row_number() OVER (PARTITION BY corpus ORDER BY n_rows DESC, label)::INTEGER AS rank
+FROM counts
+"""
+
+CORPUS_PREVIEW_SQL = """
+SELECT msg_id, sender, subject, label FROM mail_messages ORDER BY msg_id LIMIT 5
+"""
+
+NUMERIC_SUMMARY_SQL = """
+SELECT 'row_no' AS column_name, count(row_no)::BIGINT AS count, avg(row_no) AS mean,
+       stddev_samp(row_no) AS std, min(row_no)::DOUBLE AS min,
+       quantile_cont(row_no, 0.25) AS q25, quantile_cont(row_no, 0.5) AS q50,
+       quantile_cont(row_no, 0.75) AS q75, max(row_no)::DOUBLE AS max
+FROM news_labelled
+UNION ALL
+SELECT 'label', count(label)::BIGINT, avg(label), stddev_samp(label), min(label)::DOUBLE,
+       quantile_cont(label, 0.25), quantile_cont(label, 0.5), quantile_cont(label, 0.75),
+       max(label)::DOUBLE
+FROM news_labelled
+"""
+
+URGENCY_CONFUSION_SQL = """
+WITH flagged AS (
+  SELECT label::INTEGER AS true_label,
+         CASE WHEN regexp_matches(coalesce(subject, ''),
+                    '(?i)urgent|verify|account|bank|suspend|immediate|security|login')
+                OR regexp_matches(coalesce(body, ''),
+                    '(?i)urgent|verify|account|bank|suspend|immediate|security|login')
+              THEN 1 ELSE 0 END AS predicted_label
+  FROM mail_messages
+), grid AS (
+  SELECT t AS true_label, p AS predicted_label FROM (VALUES (0), (1)) a(t), (VALUES (0), (1)) b(p)
+)
+SELECT g.true_label, g.predicted_label, count(f.true_label)::BIGINT AS n_rows
+FROM grid g LEFT JOIN flagged f
+  ON f.true_label = g.true_label AND f.predicted_label = g.predicted_label
+GROUP BY g.true_label, g.predicted_label
+"""
+
 
 # ---------------------------------------------------------------------------
 # Ingest from CSV files
