@@ -13,11 +13,9 @@ import math
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import ElementwiseProduct, StandardScaler, VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from textsift.functions.signals import SIGNAL_NAMES
 
@@ -38,14 +36,6 @@ def assemble(df: DataFrame, scalar_cols: list[str], vector_cols: list[tuple[str,
     return VectorAssembler(inputCols=inputs, outputCol=out_col, handleInvalid="error").transform(out)
 
 
-def catalog_rows(terms: list[str], embedding_dim: int) -> list[tuple[int, str, str]]:
-    rows = [(i, name, METADATA) for i, name in enumerate(SIGNAL_NAMES)]
-    rows += [(len(SIGNAL_NAMES) + i, f"tfidf_{t}", TFIDF) for i, t in enumerate(terms)]
-    base = len(SIGNAL_NAMES) + len(terms)
-    rows += [(base + j, f"embed_dim_{j}", EMBEDDING) for j in range(embedding_dim)]
-    return rows
-
-
 def feature_catalog(spark: SparkSession, vocabulary: DataFrame, embedding_dim: int,
                     feature_width: int) -> DataFrame:
     """``(idx, feature, feature_type)`` for every position; raises on a width mismatch.
@@ -83,7 +73,7 @@ def long_form(df: DataFrame, id_col: str, scalar_cols: list[str], sparse_long: D
     if scalar_cols:
         entries = F.array(*[F.struct(F.lit(i).alias("idx"), F.col(c).cast("double").alias("value"))
                             for i, c in enumerate(scalar_cols)])
-        parts.append(df.select(id_col, F.inline(entries)))
+        parts.append(df.select(id_col, F.inline_outer(entries)))
     if sparse_long is not None:
         parts.append(sparse_long.select(id_col, (F.col("idx") + sparse_offset).alias("idx"),
                                         F.col("weight").cast("double").alias("value")))
@@ -135,31 +125,3 @@ class FittedScaler:
 
     def pipeline(self) -> PipelineModel:
         return PipelineModel(stages=list(self.stages))
-
-
-def summary_table(train: DataFrame, features_col: str = "features") -> DataFrame:
-    """``(idx, mean, std, scale)`` straight from a distributed Summarizer pass.
-
-    The same numbers as :class:`FittedScaler`, computed without a driver round trip.
-    """
-    from pyspark.ml.stat import Summarizer
-    s = train.select(Summarizer.metrics("mean", "variance", "count")
-                     .summary(F.col(features_col)).alias("s"))
-    n = F.col("s.count").cast("double")
-    zipped = F.arrays_zip(vector_to_array("s.mean").alias("mean"),
-                          vector_to_array("s.variance").alias("var"))
-    out = s.select(n.alias("n"), F.posexplode(zipped).alias("idx", "z"))
-    pop = F.when(F.col("n") > 1, F.sqrt(F.col("z.var") * (F.col("n") - 1) / F.col("n"))).otherwise(0.0)
-    return out.select(F.col("idx").cast("int"), F.col("z.mean").alias("mean"), pop.alias("std")) \
-              .withColumn("scale", F.when(F.col("std") > 0, F.col("std")).otherwise(F.lit(1.0)))
-
-
-def dense_array(col: str) -> F.Column:
-    return vector_to_array(col)
-
-
-def to_vector(col: str | F.Column) -> F.Column:
-    return array_to_vector(col)
-
-
-EMPTY_VECTOR_TYPE = T.ArrayType(T.DoubleType())

@@ -17,7 +17,6 @@ Vectors arrive in sparse form (``indices``, ``values``) of a declared width.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -82,6 +81,12 @@ def knn_vote(train: DataFrame, test: DataFrame, k: int, width: int,
                       F.col("values").alias("values"))
           .withColumn("tb", F.pmod(F.xxhash64("id"), F.lit(b_test)).cast("int"))
           .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(b_train - 1)))))
+    # One partition per block pair: the distance work is CPU-heavy and
+    # byte-light, so the pairs are spread explicitly rather than left to
+    # adaptive coalescing.
+    parts = min(b_test * b_train, max(8, train.sparkSession.sparkContext.defaultParallelism * 8))
+    te = te.repartition(parts, "tb", "rb")
+    tr = tr.repartition(parts, "tb", "rb")
     cand = (te.groupBy("tb", "rb").cogroup(tr.groupBy("tb", "rb"))
               .applyInPandas(_block_candidates(k, width), CANDIDATE_SCHEMA))
     rank = F.row_number().over(Window.partitionBy("test_id").orderBy("dist", "train_id"))

@@ -28,6 +28,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY, BUCKET = "_split_key", "_split_bucket"
+ROWS_PER_BUCKET = 1_000_000
+
+
+def bucket_digits(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Hex digits of the key prefix so that a bucket holds about ``rows_per_bucket`` rows.
+
+    At least 3 digits (4,096 buckets), at most 6; the histogram has at most
+    (strata x 16^digits) rows, and the one ranked boundary bucket stays small.
+    """
+    need = max(1.0, n_rows / rows_per_bucket)
+    return int(min(6, max(3, math.ceil(math.log(need, 16)))))
 
 
 def seeded_key(id_col: str, seed: int, salt: str = "") -> Column:
@@ -128,7 +139,7 @@ def _histogram(keyed: DataFrame, strata: str | None) -> dict:
 
 
 def split_column(keys: DataFrame, id_col: str, test_fraction: float, seed: int = 42,
-                 strata: str | None = None, hex_digits: int = 3) -> Column:
+                 strata: str | None = None, hex_digits: int | None = None) -> Column:
     """A row-local ``'train'``/``'test'`` expression with exact per-stratum test sizes.
 
     ``keys`` holds the rows to split (only ``id_col`` and ``strata`` are read).
@@ -137,7 +148,9 @@ def split_column(keys: DataFrame, id_col: str, test_fraction: float, seed: int =
     join.  ``strata=None`` is a plain random split; a null stratum is its own
     stratum.
     """
-    keyed = _with_keys(keys.select(id_col, *([strata] if strata else [])), id_col, seed, "", hex_digits)
+    keys = keys.select(id_col, *([strata] if strata else []))
+    hex_digits = hex_digits or bucket_digits(keys.count())
+    keyed = _with_keys(keys, id_col, seed, "", hex_digits)
     hist = _histogram(keyed, strata)
     counts: dict = {}
     for (c, _), m in hist.items():
@@ -150,15 +163,15 @@ def split_column(keys: DataFrame, id_col: str, test_fraction: float, seed: int =
 
 def exact_split(df: DataFrame, id_col: str, test_fraction: float, seed: int = 42,
                 strata: str | None = None, split_col: str = "split",
-                hex_digits: int = 3) -> DataFrame:
+                hex_digits: int | None = None) -> DataFrame:
     """Add ``split`` ('train' / 'test') with exact per-stratum sizes (see :func:`split_column`)."""
     return df.withColumn(split_col, split_column(df, id_col, test_fraction, seed, strata, hex_digits))
 
 
 def exact_sample(df: DataFrame, id_col: str, size: int, seed: int = 42, salt: str = "sample",
-                 hex_digits: int = 3) -> DataFrame:
+                 hex_digits: int | None = None) -> DataFrame:
     """Exactly ``min(size, n)`` rows without replacement, chosen by a salted seeded hash."""
-    keyed = _with_keys(df, id_col, seed, salt, hex_digits)
+    keyed = _with_keys(df, id_col, seed, salt, hex_digits or bucket_digits(df.count()))
     hist = _histogram(keyed, None)
     total = sum(hist.values())
     bounds = _thresholds(keyed, id_col, None, {None: min(size, total)}, hist)
@@ -166,14 +179,14 @@ def exact_sample(df: DataFrame, id_col: str, size: int, seed: int = 42, salt: st
 
 
 def seeded_positions(df: DataFrame, id_col: str, seed: int = 42, position_col: str = "position",
-                     hex_digits: int = 3) -> DataFrame:
+                     hex_digits: int | None = None) -> DataFrame:
     """Number rows 0..n-1 in the pseudo-random order of their seeded keys.
 
     Ranks are computed per key bucket (many parallel windows) and shifted by
     the bucket's offset from the bucket histogram, a table of at most
     16^hex_digits rows that is broadcast.
     """
-    keyed = _with_keys(df, id_col, seed, "", hex_digits)
+    keyed = _with_keys(df, id_col, seed, "", hex_digits or bucket_digits(df.count()))
     counts = keyed.groupBy(BUCKET).count()
     offsets = counts.select(
         BUCKET, (F.sum("count").over(Window.orderBy(BUCKET)) - F.col("count")).alias("_offset"))

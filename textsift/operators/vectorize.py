@@ -30,14 +30,9 @@ from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normali
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from textsift.session import ship_package
 
-TERM_COUNT_TYPE = T.ArrayType(T.StructType([
-    T.StructField("term", T.StringType()),
-    T.StructField("n", T.LongType()),
-]))
 
 
 def add_term_counts(df: DataFrame, terms_col: str = "terms", out_col: str = "term_counts") -> DataFrame:
@@ -132,17 +127,6 @@ def tfidf_long(docs: DataFrame, id_col: str, vocabulary: DataFrame,
     return raw.select(id_col, "term", "idx", (F.col("raw") / norm).alias("weight"))
 
 
-def vocabulary_terms(vocabulary: DataFrame) -> list[str]:
-    """Terms in index order (at most K strings)."""
-    rows = vocabulary.select("idx", "term").orderBy("idx").collect()
-    return [r["term"] for r in rows]
-
-
-def vocabulary_idf(vocabulary: DataFrame) -> list[float]:
-    rows = vocabulary.select("idx", "idf").orderBy("idx").collect()
-    return [float(r["idf"]) for r in rows]
-
-
 class TfidfVectorizer:
     """Frozen vocabulary and IDF as MLlib transformers (term array -> unit TF-IDF vector).
 

@@ -26,6 +26,7 @@ import os
 import threading
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -91,7 +92,8 @@ def message_documents(df: DataFrame, id_col: str, cleaner: str) -> DataFrame:
 
 
 def _key(spark: SparkSession, tables_dir: str, what: str):
-    return (id(spark), os.path.abspath(tables_dir), what)
+    # The application id changes when a session is stopped and a new one started.
+    return (spark.sparkContext.applicationId, id(spark), os.path.abspath(tables_dir), what)
 
 
 def _memo(spark, tables_dir, what, build):
@@ -105,7 +107,9 @@ def _memo(spark, tables_dir, what, build):
 def phishing_data(spark: SparkSession, tables_dir: str) -> PhishingData:
     """Build (once per run and input folder) the persisted phishing feature table."""
     def build():
-        docs = FE.mail_documents(spark, tables_dir)
+        # Cleaned documents feed the vocabulary fit and both feature branches:
+        # persist them for the duration of the build (spilling to disk if needed).
+        docs = FE.mail_documents(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
         vocab = write_table(FE.email_vocabulary_idf(spark, tables_dir, docs),
                             run_folder(spark, tables_dir, "email_vocabulary"))
         vectorizer = vectorize.TfidfVectorizer.from_table(vocab, input_col="terms", output_col="tfidf")
@@ -113,7 +117,8 @@ def phishing_data(spark: SparkSession, tables_dir: str) -> PhishingData:
         feats = featurize(docs, "msg_id", vectorizer, tokens)
         assignment = split.split_column(docs.select("msg_id", "label"), "msg_id", 0.2, FE.SEED, "label")
         table = with_double_label(feats.select("msg_id", "label", assignment.alias("split"), "features"))
-        table = write_table(table, run_folder(spark, tables_dir, "phishing_features"))
+        table = write_table(table, run_folder(spark, tables_dir, "phishing_features"), spread=True)
+        docs.unpersist()
         width = len(SIGNAL_NAMES) + vectorizer.width + FE.EMBED_DIM
         scaler = features.FittedScaler.fit(table.where(F.col("split") == "train"))
         return PhishingData(table, vocab, vectorizer, width, scaler)
@@ -138,7 +143,7 @@ def _test_predictions(spark, tables_dir, spec: ModelSpec) -> DataFrame:
     data = phishing_data(spark, tables_dir)
     pipeline = fit_email_model(spark, tables_dir, spec)
     test = data.table.where(F.col("split") == "test")
-    return score(pipeline, test.withColumnRenamed("features", "features"), ["msg_id", "label"], spec.kind)
+    return score(pipeline, test, ["msg_id", "label"], spec.kind)
 
 
 def _spec(kind: str) -> ModelSpec:

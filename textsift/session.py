@@ -75,13 +75,18 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def run_folder(spark: SparkSession, tables_dir: str, job: str) -> str:
-    """A folder for one job's output in this run, keyed by the input folder."""
+    """A fresh folder for one job's output, below this run's folder for the input folder.
+
+    Every call returns a new path, so running a job again never meets (or
+    removes) the output of an earlier call.
+    """
     key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
-    return f"{checkpoint_root(spark).rstrip('/')}/textsift-{_RUN_ID}/{key}/{job}"
+    return f"{checkpoint_root(spark).rstrip('/')}/textsift-{_RUN_ID}/{key}/{job}-{uuid.uuid4().hex[:8]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context's RDD checkpoint dir at ``spark.checkpoint.dir`` if unset."""
     sc = spark.sparkContext
+    root = checkpoint_root(spark)
     if not sc._jsc.sc().getCheckpointDir().isDefined():
-        sc.setCheckpointDir(checkpoint_root(spark))
+        sc.setCheckpointDir(root)

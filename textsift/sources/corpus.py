@@ -51,9 +51,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One Parquet table of a folder, by name."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """One Parquet table of a folder, by name.
+
+    With ``spread``, a table that arrives in fewer splits than the cluster's
+    default parallelism (a small file with one row group) is redistributed
+    round-robin, so the row-local cleaning that follows uses every core.  Large
+    tables already arrive in many splits and are left as they are.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
 
 
 def null_missing_tokens(df: DataFrame, columns: list[str] | None = None,
@@ -92,11 +103,17 @@ def read_corpus_csv(spark: SparkSession, paths: str | list[str], schema: T.Struc
     return null_missing_tokens(df, tokens=na_tokens)
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, spread: bool = False) -> DataFrame:
     """Write a table as Parquet (the path must not exist) and return a reader of it.
 
     Returning the written table cuts the lineage: later steps read the stored
-    rows instead of recomputing them, and survive executor loss.
+    rows instead of recomputing them, and survive executor loss.  ``spread``
+    writes at least as many files as the cluster has cores, for tables that
+    feed CPU-heavy iterative fits (a no-op for tables that are already large).
     """
+    if spread:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
