@@ -8,7 +8,7 @@ from textsift.operators import profile
 
 def test_exact_quantiles_interpolate_like_numpy(spark):
     rng = np.random.default_rng(5)
-    values = list(rng.integers(0, 40, 500).astype(float)) + [None] * 7
+    values = [float(v) for v in rng.integers(0, 40, 500)] + [None] * 7
     df = spark.createDataFrame([(v,) for v in values], "x double")
     n, qs = profile.exact_quantiles(df, "x", [0.25, 0.5, 0.75])
     clean = np.array([v for v in values if v is not None])

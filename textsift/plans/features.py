@@ -13,6 +13,7 @@ Corpora and their documents:
 
 from __future__ import annotations
 
+from pyspark.ml.feature import NGram
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,9 +46,18 @@ def mail_documents(spark: SparkSession, tables_dir: str, cleaner: str = "trainin
 
 
 def with_terms(docs: DataFrame, max_n: int, text_col: str = "cleaned") -> DataFrame:
-    """Add vectorizer ``terms`` (1- to max_n-grams) and their in-row ``term_counts``."""
+    """Add vectorizer ``terms`` (1- to max_n-grams) and their in-row ``term_counts``.
+
+    N-grams come from MLlib's ``NGram`` transformer (JVM, row-local), one
+    column per n, concatenated in order of n.
+    """
     staged = docs.withColumn("_tokens", T.vectorizer_tokens(text_col))
-    staged = staged.withColumn("terms", T.word_ngrams(F.col("_tokens"), max_n)).drop("_tokens")
+    parts = [F.col("_tokens")]
+    for n in range(2, max_n + 1):
+        staged = NGram(n=n, inputCol="_tokens", outputCol=f"_ngrams{n}").transform(staged)
+        parts.append(F.col(f"_ngrams{n}"))
+    terms = F.concat(*parts) if len(parts) > 1 else parts[0]
+    staged = staged.withColumn("terms", terms).drop("_tokens", *[f"_ngrams{n}" for n in range(2, max_n + 1)])
     return vectorize.add_term_counts(staged, "terms", "term_counts")
 
 
