@@ -125,3 +125,14 @@ class FittedScaler:
 
     def pipeline(self) -> PipelineModel:
         return PipelineModel(stages=list(self.stages))
+
+    def scale_only_stages(self) -> list:
+        """Division by the scale without centering; sparse vectors stay sparse.
+
+        Enough for models that centering cannot change: a linear model whose
+        intercept is not penalised absorbs the shift, and tree splits move
+        with it.  Dense centred vectors of thousands of features would cost
+        about 8 bytes per feature per row in every iteration of a fit.
+        """
+        return [ElementwiseProduct(scalingVec=Vectors.dense([1.0 / s for s in self.scale]),
+                                   inputCol=self.input_col, outputCol=self.output_col)]

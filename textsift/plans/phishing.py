@@ -50,6 +50,8 @@ EMAIL_MODELS = (
     ModelSpec("Neural Network (MLP)", "mlp", {"hidden": (64, 32), "max_iter": 200}),
 )
 MAIL_CLASS_NAMES = {0: "Legitimate", 1: "Phishing"}
+# Models whose predictions centering cannot change; they train on sparse x / scale.
+CENTERING_FREE = ("logistic", "forest")
 IMPORTANCE_ROWS = 2000
 IMPORTANCE_REPEATS = 5
 
@@ -130,10 +132,12 @@ def fit_email_model(spark: SparkSession, tables_dir: str, spec: ModelSpec) -> Pi
     def build():
         data = phishing_data(spark, tables_dir)
         train = data.table.where(F.col("split") == "train")
-        scaled = data.scaler.pipeline().transform(train)
+        stages = (data.scaler.scale_only_stages() if spec.kind in CENTERING_FREE
+                  else list(data.scaler.stages))
+        scaled = PipelineModel(stages=stages).transform(train)
         est = make_estimator(spec, train.count(), data.width, features_col="scaled")
         model = est.fit(scaled)
-        pipeline = PipelineModel(stages=[*data.scaler.stages, model])
+        pipeline = PipelineModel(stages=[*stages, model])
         pipeline.save(run_folder(spark, tables_dir, f"model_{spec.kind}"))
         return pipeline
     return _memo(spark, tables_dir, f"model:{spec.kind}", build)
