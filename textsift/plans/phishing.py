@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import os
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -55,7 +56,8 @@ CENTERING_FREE = ("logistic", "forest")
 IMPORTANCE_ROWS = 2000
 IMPORTANCE_REPEATS = 5
 
-_LOCK = threading.RLock()
+_LOCK = threading.Lock()
+_KEY_LOCKS: dict = {}
 _STATE: dict = {}
 
 
@@ -99,11 +101,21 @@ def _key(spark: SparkSession, tables_dir: str, what: str):
 
 
 def _memo(spark, tables_dir, what, build):
+    """Build a value once per session, input folder and name; builds of different
+    names may run at the same time from several threads."""
     key = _key(spark, tables_dir, what)
     with _LOCK:
-        if key not in _STATE:
-            _STATE[key] = build()
-        return _STATE[key]
+        if key in _STATE:
+            return _STATE[key]
+        lock = _KEY_LOCKS.setdefault(key, threading.Lock())
+    with lock:
+        with _LOCK:
+            if key in _STATE:
+                return _STATE[key]
+        value = build()
+        with _LOCK:
+            _STATE[key] = value
+        return value
 
 
 def phishing_data(spark: SparkSession, tables_dir: str) -> PhishingData:
@@ -191,6 +203,11 @@ def knn_classify(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
 def email_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test metrics of the four presets, fitted once each on one persisted split."""
     def build():
+        # The four fits are independent: run them concurrently from driver threads,
+        # so their many small iteration jobs overlap on the cluster.
+        phishing_data(spark, tables_dir)
+        with ThreadPoolExecutor(max_workers=len(EMAIL_MODELS)) as pool:
+            list(pool.map(lambda spec: fit_email_model(spark, tables_dir, spec), EMAIL_MODELS))
         parts = []
         for order, spec in enumerate(EMAIL_MODELS, start=1):
             preds = _test_predictions(spark, tables_dir, spec)
