@@ -88,6 +88,48 @@ FROM grid g LEFT JOIN flagged f
 GROUP BY g.true_label, g.predicted_label
 """
 
+NULL_COUNTS_SQL = """
+SELECT 'news_wire' AS table_name, 'article_id' AS column_name, 0 AS position, count(*) FILTER (WHERE article_id IS NULL)::BIGINT AS n_null FROM news_wire
+UNION ALL SELECT 'news_wire' AS table_name, 'feed' AS column_name, 1 AS position, count(*) FILTER (WHERE feed IS NULL)::BIGINT AS n_null FROM news_wire
+UNION ALL SELECT 'news_wire' AS table_name, 'title' AS column_name, 2 AS position, count(*) FILTER (WHERE title IS NULL)::BIGINT AS n_null FROM news_wire
+UNION ALL SELECT 'news_wire' AS table_name, 'text' AS column_name, 3 AS position, count(*) FILTER (WHERE text IS NULL)::BIGINT AS n_null FROM news_wire
+UNION ALL SELECT 'news_wire' AS table_name, 'topic' AS column_name, 4 AS position, count(*) FILTER (WHERE topic IS NULL)::BIGINT AS n_null FROM news_wire
+UNION ALL SELECT 'news_wire' AS table_name, 'published' AS column_name, 5 AS position, count(*) FILTER (WHERE published IS NULL)::BIGINT AS n_null FROM news_wire
+UNION ALL SELECT 'news_labelled' AS table_name, 'row_no' AS column_name, 0 AS position, count(*) FILTER (WHERE row_no IS NULL)::BIGINT AS n_null FROM news_labelled
+UNION ALL SELECT 'news_labelled' AS table_name, 'title' AS column_name, 1 AS position, count(*) FILTER (WHERE title IS NULL)::BIGINT AS n_null FROM news_labelled
+UNION ALL SELECT 'news_labelled' AS table_name, 'text' AS column_name, 2 AS position, count(*) FILTER (WHERE text IS NULL)::BIGINT AS n_null FROM news_labelled
+UNION ALL SELECT 'news_labelled' AS table_name, 'label' AS column_name, 3 AS position, count(*) FILTER (WHERE label IS NULL)::BIGINT AS n_null FROM news_labelled
+UNION ALL SELECT 'mail_messages' AS table_name, 'msg_id' AS column_name, 0 AS position, count(*) FILTER (WHERE msg_id IS NULL)::BIGINT AS n_null FROM mail_messages
+UNION ALL SELECT 'mail_messages' AS table_name, 'sender' AS column_name, 1 AS position, count(*) FILTER (WHERE sender IS NULL)::BIGINT AS n_null FROM mail_messages
+UNION ALL SELECT 'mail_messages' AS table_name, 'receiver' AS column_name, 2 AS position, count(*) FILTER (WHERE receiver IS NULL)::BIGINT AS n_null FROM mail_messages
+UNION ALL SELECT 'mail_messages' AS table_name, 'sent_at' AS column_name, 3 AS position, count(*) FILTER (WHERE sent_at IS NULL)::BIGINT AS n_null FROM mail_messages
+UNION ALL SELECT 'mail_messages' AS table_name, 'subject' AS column_name, 4 AS position, count(*) FILTER (WHERE subject IS NULL)::BIGINT AS n_null FROM mail_messages
+UNION ALL SELECT 'mail_messages' AS table_name, 'body' AS column_name, 5 AS position, count(*) FILTER (WHERE body IS NULL)::BIGINT AS n_null FROM mail_messages
+UNION ALL SELECT 'mail_messages' AS table_name, 'label' AS column_name, 6 AS position, count(*) FILTER (WHERE label IS NULL)::BIGINT AS n_null FROM mail_messages
+"""
+
+STRIP_PUNCT_DIGITS_SQL = r"""
+SELECT article_id, regexp_replace(text, '[\x21-\x40\x5B-\x60\x7B-\x7E]', '', 'g') AS text_out
+FROM news_wire
+"""
+
+KEEP_LETTERS_SQL = r"""
+SELECT msg_id, regexp_replace(body, '[^A-Za-z\t-\r\x1c-\x20\x85\p{Z}]', '', 'g') AS text_out FROM mail_messages
+"""
+
+STRIP_TAGS_SQL = r"""
+SELECT msg_id, regexp_replace(body, '<[^\n]*?>', '', 'g') AS line_out,
+       regexp_replace(body, '<[^>]+>', '', 'g') AS span_out
+FROM mail_messages
+"""
+
+STRIP_URLS_SQL = r"""
+SELECT msg_id, regexp_replace(body, '(?:http|www)[^\t-\r\x1c-\x20\x85\p{Z}]+', '', 'g') AS loose_out,
+       regexp_replace(body, 'https?://[^\t-\r\x1c-\x20\x85\p{Z}]+', '', 'g') AS scheme_out
+FROM mail_messages
+"""
+
+
 
 # ---------------------------------------------------------------------------
 # Ingest from CSV files
