@@ -19,6 +19,7 @@ CASES = [
     (C.keep_letters, C.KEEP_LETTERS_SQL),
     (C.strip_tags, C.STRIP_TAGS_SQL),
     (C.strip_urls, C.STRIP_URLS_SQL),
+    (C.request_resend_report, C.REQUEST_RESEND_SQL),
 ]
 
 
@@ -37,7 +38,7 @@ def _norm(rows):
 def test_job_matches_sql(spark, data_root, folder, job, sql):
     tables = os.path.join(data_root, folder)
     con = duckdb.connect()
-    for name in ("news_wire", "news_labelled", "mail_messages"):
+    for name in ("news_wire", "news_labelled", "mail_messages", "mail_requests"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{os.path.join(tables, name)}.parquet'")
     expected = con.execute(sql).fetchall()
     assert _norm(job(spark, tables).collect()) == _norm(expected)

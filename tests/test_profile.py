@@ -45,3 +45,22 @@ def test_approx_summary_rank_error(spark):
         ranks = np.nonzero(srt == q)[0] + 1
         assert len(ranks) and np.min(np.abs(ranks - p * len(vals))) <= 0.01 * len(vals)
     assert row["count"] == 5000 and row["max"] == pytest.approx(vals.max())
+
+
+def test_request_resend_report_counts_copies_bodies_and_gaps(spark, tmp_path):
+    import datetime
+
+    from textsift.plans import corpora
+
+    t = lambda s: datetime.datetime(2024, 1, 1, 0, 0, s, tzinfo=datetime.timezone.utc)
+    # Made-up requests: id 1 arrives four times (two equal bodies, one other, one null),
+    # id 2 once, id 3 twice at the same instant with the same body.
+    rows = [(1, t(0), "s", "a"), (1, t(10), "s", "a"), (1, t(20), "s", "b"), (1, t(30), None, None),
+            (2, t(5), "s", "c"), (3, t(7), "s", "d"), (3, t(7), "s", "d")]
+    df = spark.createDataFrame(rows, "request_id long, received_at timestamp, subject string, body string")
+    df.write.parquet(str(tmp_path / "mail_requests.parquet"))
+    out = {r["request_id"]: r for r in corpora.request_resend_report(spark, str(tmp_path)).collect()}
+    assert sorted(out) == [1, 3]
+    assert (out[1]["copies"], out[1]["distinct_bodies"]) == (4, 3)
+    assert (out[1]["span_seconds"], out[1]["mean_gap_seconds"]) == (30.0, 10.0)
+    assert (out[3]["copies"], out[3]["distinct_bodies"], out[3]["span_seconds"]) == (2, 1, 0.0)

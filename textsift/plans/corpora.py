@@ -205,6 +205,49 @@ def request_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.normalize_requests(req).select("request_id", "received_at", "subject", "body")
 
 
+def request_resend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request ids that arrived more than once: copies, distinct bodies and arrival spread.
+
+    Clients resend a request when a verdict is slow, so one id can arrive many
+    times.  Every statistic is algebraic (count, min, max), so a hot id is
+    pre-aggregated on the map side and never lands whole in one task; the
+    mean gap between consecutive arrivals of n copies is (last - first)/(n - 1),
+    which needs no per-id sort.  Distinct bodies are counted in two grouping
+    steps (id and body hash, then id) so a hot id is split by its bodies.
+    """
+    req = read_table(spark, tables_dir, "mail_requests")
+    body_key = F.xxhash64(F.coalesce(F.col("body"), F.lit("\u0000null")))
+    per_body = (req.groupBy("request_id", body_key.alias("body_key"))
+                .agg(F.count(F.lit(1)).alias("n"),
+                     F.min("received_at").alias("first_at"),
+                     F.max("received_at").alias("last_at")))
+    per_id = (per_body.groupBy("request_id")
+              .agg(F.sum("n").alias("copies"),
+                   F.count(F.lit(1)).alias("distinct_bodies"),
+                   F.min("first_at").alias("first_received"),
+                   F.max("last_at").alias("last_received"))
+              .where(F.col("copies") > 1))
+    span = F.col("last_received").cast("double") - F.col("first_received").cast("double")
+    return per_id.select(
+        "request_id", "copies", "distinct_bodies", "first_received", "last_received",
+        span.alias("span_seconds"),
+        (span / (F.col("copies") - 1)).alias("mean_gap_seconds"))
+
+
+REQUEST_RESEND_SQL = """
+SELECT request_id,
+       count(*) AS copies,
+       count(DISTINCT coalesce(body, chr(0) || 'null')) AS distinct_bodies,
+       min(received_at) AS first_received,
+       max(received_at) AS last_received,
+       epoch(max(received_at)) - epoch(min(received_at)) AS span_seconds,
+       (epoch(max(received_at)) - epoch(min(received_at))) / (count(*) - 1) AS mean_gap_seconds
+FROM mail_requests
+GROUP BY request_id
+HAVING count(*) > 1
+"""
+
+
 def news_full_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label each two-file article and build title + ' ' + body minus a leading dateline."""
     wire = read_table(spark, tables_dir, "news_wire")
