@@ -20,6 +20,7 @@ CASES = [
     (C.strip_tags, C.STRIP_TAGS_SQL),
     (C.strip_urls, C.STRIP_URLS_SQL),
     (C.request_resend_report, C.REQUEST_RESEND_SQL),
+    (C.request_normalize, C.REQUEST_NORMALIZE_SQL),
 ]
 
 

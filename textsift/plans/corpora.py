@@ -248,6 +248,16 @@ HAVING count(*) > 1
 """
 
 
+REQUEST_NORMALIZE_SQL = r"""
+SELECT request_id, received_at, subject, body
+FROM (SELECT request_id, received_at,
+             regexp_replace(coalesce(subject, ''), '^[\t-\r\x1c-\x20\x85\p{Z}]+|[\t-\r\x1c-\x20\x85\p{Z}]+\z', '', 'g') AS subject,
+             regexp_replace(coalesce(body, ''), '^[\t-\r\x1c-\x20\x85\p{Z}]+|[\t-\r\x1c-\x20\x85\p{Z}]+\z', '', 'g') AS body
+      FROM mail_requests)
+WHERE subject <> '' OR body <> ''
+"""
+
+
 def news_full_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label each two-file article and build title + ' ' + body minus a leading dateline."""
     wire = read_table(spark, tables_dir, "news_wire")
