@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsift.llm import (decontaminate, mixing, neardup, pages, pii, quality, sharding, tokens, toxicity)
+from textsift.llm import (decontaminate, katz, mixing, neardup, pages, pii, quality, sharding, tokens, toxicity)
 from textsift.llm.tables import read
 
 #: Bytes of text that a shard holds at most.
@@ -74,3 +74,10 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint every document and name the near-duplicate group it belongs to."""
     found = neardup.near_duplicates(read(spark, tables_dir, "documents"), shingle=4, distance=4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a backoff model; a seventh of them is held out of training."""
+    held = held_out(F.col("doc_id"), 7, 2)
+    return (katz.score(read(spark, tables_dir, "documents"), ~held)
+            .select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
