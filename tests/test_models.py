@@ -105,3 +105,8 @@ def test_flag_best_first_on_ties(spark):
     runs = spark.createDataFrame([("a", 1, 0.5), ("b", 2, 0.9), ("c", 3, 0.9)], "model string, run_order int, f1 double")
     flags = {r["model"]: r["selected"] for r in evaluate.flag_best(runs, "f1", ["run_order"]).collect()}
     assert flags == {"a": False, "b": True, "c": False}
+
+
+def test_forest_depth_above_the_maximum_is_refused():
+    with pytest.raises(ValueError, match="30"):
+        make_estimator(ModelSpec("deep", "forest", {"max_depth": 31}), 10, 2)

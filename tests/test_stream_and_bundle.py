@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from textsift.operators.prepare import normalize_requests
 from textsift.plans import phishing
 from textsift.sources import bundle as B
 from textsift.streaming import requests as S
@@ -69,3 +70,13 @@ def test_stream_equals_batch_and_survives_restart(spark, sf_small, bundle_path,
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     assert streamed.count() == normalized.count()
     assert streamed.where(F.col("label").isNull()).count() == 0
+
+
+def test_request_stream_reads_a_table_of_several_files(spark, sf_small, work_dir):
+    # A large table is a folder of part files, not one file named like the table.
+    tables = os.path.join(work_dir, "tables")
+    for name in ("mail_messages", "token_vectors"):
+        spark.read.parquet(os.path.join(sf_small, f"{name}.parquet")).write.parquet(f"{tables}/{name}.parquet")
+    requests = spark.read.parquet(os.path.join(sf_small, "mail_requests.parquet"))
+    requests.repartition(3).write.parquet(f"{tables}/mail_requests.parquet")
+    assert S.phishing_request_stream(spark, tables).count() == normalize_requests(requests).count() > 0

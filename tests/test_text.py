@@ -72,12 +72,6 @@ def test_trim_whitespace(spark):
     assert _apply(spark, T.trim_whitespace, ["　 a b \r\n", "\t", None]) == ["a b", "", None]
 
 
-def test_word_ngrams(spark):
-    df = spark.createDataFrame([(["a", "b", "c"],), ([],)], "t array<string>")
-    got = [r[0] for r in df.select(T.word_ngrams(F.col("t"), 3)).collect()]
-    assert got == [["a", "b", "c", "a b", "b c", "a b c"], []]
-
-
 @pytest.mark.parametrize("subject, body, expected", [
     ("Hi!", "PAY now! http://a.example HTTP://B", (1, 0, 34, 3, 0.228571, 1)),
     ("Embankment walk", "", (0, 1, 0, 15, 0.0, 0)),

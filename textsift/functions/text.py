@@ -145,18 +145,3 @@ def trim_whitespace(c: Column | str) -> Column:
 def vectorizer_tokens(c: Column | str) -> Column:
     """Vectorizer tokens: maximal runs of 2+ letters, digits or underscores."""
     return F.regexp_extract_all(_col(c), F.lit(P.VECTORIZER_TOKEN), 0)
-
-
-def _ngrams_of(tokens: Column, n: int) -> Column:
-    starts = F.filter(F.transform(tokens, lambda _t, i: i), lambda i: i <= F.size(tokens) - n)
-    return F.transform(starts, lambda i: F.array_join(F.slice(tokens, i + 1, n), " "))
-
-
-def word_ngrams(tokens: Column, max_n: int) -> Column:
-    """All 1- to ``max_n``-grams of a token array, space-joined, in position order per n.
-
-    ``tokens`` should be a plain column reference: it is used inside lambdas,
-    where Spark would re-evaluate a computed expression for every element.
-    """
-    parts = [tokens] + [_ngrams_of(tokens, n) for n in range(2, max_n + 1)]
-    return parts[0] if len(parts) == 1 else F.concat(*parts)

@@ -123,9 +123,6 @@ class FittedScaler:
                 for i, (m, s, c) in enumerate(zip(self.mean, self.std, self.scale))]
         return spark.createDataFrame(rows, "idx int, mean double, std double, scale double")
 
-    def pipeline(self) -> PipelineModel:
-        return PipelineModel(stages=list(self.stages))
-
     def scale_only_stages(self) -> list:
         """Division by the scale without centering; sparse vectors stay sparse.
 

@@ -51,9 +51,11 @@ def make_estimator(spec: ModelSpec, n_train: int, n_features: int, features_col:
     if spec.kind == "naive_bayes":
         return NaiveBayes(modelType="gaussian", **common)
     if spec.kind == "forest":
-        depth = p.get("max_depth")
+        depth = int(p.get("max_depth") or MAX_TREE_DEPTH)
+        if depth > MAX_TREE_DEPTH:
+            raise ValueError(f"a forest's trees have at most {MAX_TREE_DEPTH} levels, not {depth}")
         return RandomForestClassifier(numTrees=int(p.get("trees", 100)),
-                                      maxDepth=min(int(depth), MAX_TREE_DEPTH) if depth else MAX_TREE_DEPTH,
+                                      maxDepth=depth,
                                       featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True,
                                       seed=seed, maxBins=int(p.get("max_bins", 32)),
                                       minInstancesPerNode=1, **common)

@@ -22,8 +22,6 @@ leak-free variant.
 
 from __future__ import annotations
 
-import os
-import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -40,6 +38,7 @@ from textsift.operators.evaluate import binary_metrics, classification_report, c
 from textsift.operators.models import ModelSpec, make_estimator, score, with_double_label
 from textsift.operators.neighbours import dense_to_sparse_columns, knn_vote
 from textsift.plans import features as FE
+from textsift.plans.memo import memo
 from textsift.session import run_folder
 from textsift.sources import bundle as B
 from textsift.sources.corpus import read_table, write_table
@@ -55,10 +54,7 @@ MAIL_CLASS_NAMES = {0: "Legitimate", 1: "Phishing"}
 CENTERING_FREE = ("logistic", "forest")
 IMPORTANCE_ROWS = 2000
 IMPORTANCE_REPEATS = 5
-
-_LOCK = threading.Lock()
-_KEY_LOCKS: dict = {}
-_STATE: dict = {}
+FOREST_PARTITIONS = 32
 
 
 @dataclass
@@ -95,29 +91,6 @@ def message_documents(df: DataFrame, id_col: str, cleaner: str) -> DataFrame:
     return FE.with_terms(docs, max_n=1)
 
 
-def _key(spark: SparkSession, tables_dir: str, what: str):
-    # The application id changes when a session is stopped and a new one started.
-    return (spark.sparkContext.applicationId, id(spark), os.path.abspath(tables_dir), what)
-
-
-def _memo(spark, tables_dir, what, build):
-    """Build a value once per session, input folder and name; builds of different
-    names may run at the same time from several threads."""
-    key = _key(spark, tables_dir, what)
-    with _LOCK:
-        if key in _STATE:
-            return _STATE[key]
-        lock = _KEY_LOCKS.setdefault(key, threading.Lock())
-    with lock:
-        with _LOCK:
-            if key in _STATE:
-                return _STATE[key]
-        value = build()
-        with _LOCK:
-            _STATE[key] = value
-        return value
-
-
 def phishing_data(spark: SparkSession, tables_dir: str) -> PhishingData:
     """Build (once per run and input folder) the persisted phishing feature table."""
     def build():
@@ -136,7 +109,7 @@ def phishing_data(spark: SparkSession, tables_dir: str) -> PhishingData:
         width = len(SIGNAL_NAMES) + vectorizer.width + FE.EMBED_DIM
         scaler = features.FittedScaler.fit(table.where(F.col("split") == "train"))
         return PhishingData(table, vocab, vectorizer, width, scaler)
-    return _memo(spark, tables_dir, "data", build)
+    return memo(spark, tables_dir, "data", build)
 
 
 def fit_email_model(spark: SparkSession, tables_dir: str, spec: ModelSpec) -> PipelineModel:
@@ -144,6 +117,9 @@ def fit_email_model(spark: SparkSession, tables_dir: str, spec: ModelSpec) -> Pi
     def build():
         data = phishing_data(spark, tables_dir)
         train = data.table.where(F.col("split") == "train")
+        if spec.kind == "forest":
+            # Trees draw their rows by partition and place: fix both, whatever the cluster's size.
+            train = train.repartition(FOREST_PARTITIONS, "msg_id").sortWithinPartitions("msg_id")
         stages = (data.scaler.scale_only_stages() if spec.kind in CENTERING_FREE
                   else list(data.scaler.stages))
         scaled = PipelineModel(stages=stages).transform(train)
@@ -152,7 +128,7 @@ def fit_email_model(spark: SparkSession, tables_dir: str, spec: ModelSpec) -> Pi
         pipeline = PipelineModel(stages=[*stages, model])
         pipeline.save(run_folder(spark, tables_dir, f"model_{spec.kind}"))
         return pipeline
-    return _memo(spark, tables_dir, f"model:{spec.kind}", build)
+    return memo(spark, tables_dir, f"model:{spec.kind}", build)
 
 
 def _test_predictions(spark, tables_dir, spec: ModelSpec) -> DataFrame:
@@ -220,7 +196,7 @@ def email_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
         return write_table(metrics.select("model", F.col("run_order").cast("int"), "accuracy", "precision",
                                           "recall", "f1"),
                            run_folder(spark, tables_dir, "email_model_comparison"))
-    return _memo(spark, tables_dir, "comparison", build).orderBy("run_order")
+    return memo(spark, tables_dir, "comparison", build).orderBy("run_order")
 
 
 def _selected_spec(spark, tables_dir) -> ModelSpec:
@@ -276,7 +252,7 @@ def permutation_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
                .select(F.lit(spec.name).alias("model"), "idx", "feature", "feature_type",
                        "importance_mean", "importance_std"))
         return write_table(out, run_folder(spark, tables_dir, "permutation_importance"))
-    return _memo(spark, tables_dir, "importance", build).orderBy(F.desc("importance_mean"), "idx")
+    return memo(spark, tables_dir, "importance", build).orderBy(F.desc("importance_mean"), "idx")
 
 
 def export_bundle(spark: SparkSession, tables_dir: str) -> str:
@@ -292,7 +268,7 @@ def export_bundle(spark: SparkSession, tables_dir: str) -> str:
         B.save_bundle(spark, path, pipeline, data.scaler.table(spark), data.vocabulary,
                       read_table(spark, tables_dir, "token_vectors"), manifest)
         return path
-    return _memo(spark, tables_dir, "bundle", build)
+    return memo(spark, tables_dir, "bundle", build)
 
 
 def phishing_train_explain(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,7 +292,7 @@ def phishing_train_explain(spark: SparkSession, tables_dir: str) -> DataFrame:
         write_table(top, run_folder(spark, tables_dir, "top_features"))
         export_bundle(spark, tables_dir)
         return True
-    _memo(spark, tables_dir, "train_explain_side", side_tables)
+    memo(spark, tables_dir, "train_explain_side", side_tables)
     return runs.orderBy("run_order").select("model", "accuracy", "precision", "recall", "f1", "selected")
 
 

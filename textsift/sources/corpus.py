@@ -51,20 +51,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """One Parquet table of a folder, by name.
-
-    With ``spread``, a table that arrives in fewer splits than the cluster's
-    default parallelism (a small file with one row group) is redistributed
-    round-robin, so the row-local cleaning that follows uses every core.  Large
-    tables already arrive in many splits and are left as they are.
-    """
-    df = spark.read.parquet(table_path(tables_dir, name))
-    if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One Parquet table of a folder, by name, in the splits that its files give."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def null_missing_tokens(df: DataFrame, columns: list[str] | None = None,
