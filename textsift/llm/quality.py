@@ -82,26 +82,25 @@ def group_fences(measures: DataFrame, least_rows: int = 200, reach: float = 3.0,
         F.count("*").alias("n"),
         *[F.kll_sketch_agg_double(m, F.lit(sketch_k)).alias(m) for m in MEASURES]), "quality-sketches")
 
-    def merged(keys, name):
-        return sketches.groupBy(*keys).agg(
-            F.sum("n").alias(f"{name}_n"),
-            *[F.kll_merge_agg_double(m).alias(f"{name}_{m}") for m in MEASURES])
-
-    langs = merged(["lang"], "lang").withColumnRenamed("lang", "of_lang")
-    whole = merged([F.lit(1).alias("one")], "all")
-    joined = (sketches.withColumn("one", F.lit(1))
-              .join(langs, F.col("lang").eqNullSafe(F.col("of_lang")))
-              .join(whole, "one"))
+    def quartiles(of, *keys):
+        at = lambda m, q: F.when(F.kll_sketch_get_n_double(m) > 0, F.kll_sketch_get_quantile_double(m, F.lit(q)))
+        return of.select(*keys, "n", *[F.array(at(m, 0.25), at(m, 0.75)).alias(m) for m in MEASURES])
+
+    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES]]
+    whole = quartiles(sketches.agg(*merged)).first()
+    langs = store(quartiles(sketches.groupBy("lang").agg(*merged), "lang"), "quality-languages").select(
+        F.col("lang").alias("of_lang"), F.col("n").alias("lang_n"), *[F.col(m).alias(f"lang_{m}") for m in MEASURES])
+    joined = (store(quartiles(sketches, "lang", "source"), "quality-groups")
+              .join(langs, F.col("lang").eqNullSafe(F.col("of_lang"))))
     fences = []
     for m, (least, low_too) in MEASURES.items():
-        sketch = (F.when(F.col("n") >= least_rows, F.col(m))
-                  .when(F.col("lang_n") >= least_rows, F.col(f"lang_{m}")).otherwise(F.col(f"all_{m}")))
-        quartile = lambda q, s=sketch: F.when(
-            F.kll_sketch_get_n_double(s) > 0, F.kll_sketch_get_quantile_double(s, F.lit(q)))
-        spread = F.greatest(quartile(0.75) - quartile(0.25), F.lit(least)) * reach
-        fences.append((quartile(0.75) + spread).alias(f"{m}_most"))
+        both = (F.when(F.col("n") >= least_rows, F.col(m))
+                .when(F.col("lang_n") >= least_rows, F.col(f"lang_{m}"))
+                .otherwise(F.array(*[F.lit(q).cast("double") for q in whole[m] or (None, None)])))
+        spread = F.greatest(both[1] - both[0], F.lit(least)) * reach
+        fences.append((both[1] + spread).alias(f"{m}_most"))
         if low_too:
-            fences.append((quartile(0.25) - spread).alias(f"{m}_least"))
+            fences.append((both[0] - spread).alias(f"{m}_least"))
     return joined.select("lang", "source", *fences)
 
 
