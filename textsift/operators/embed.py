@@ -1,11 +1,8 @@
 """Document embeddings: mean token vectors from a lookup table, and sentence encoders.
 
-``mean_token_embedding`` is a join-and-aggregate: tokens of each document's
-first ``max_chars`` code points are exploded, joined to the token-vector table
-and averaged per document with MLlib's ``Summarizer`` (a JVM aggregate).  A
-document contributes at most ``max_chars / 2`` tokens, so no group is large.
-The token table is broadcast only when its row count is below a checked limit;
-otherwise the join shuffles on the token.
+``mean_token_embedding`` adds the mean vector of a row's own tokens.  A token table of bounded size goes
+to every task as one matrix, so rows are embedded where they are, without a shuffle.  A larger table is
+joined on the token, once for each distinct text.
 
 ``sentence_embeddings`` runs a caller-supplied encoder over Arrow batches with
 ``predict_batch_udf``; the encoder is built once per Python worker.
@@ -17,6 +14,7 @@ import zlib
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -25,40 +23,42 @@ from pyspark.sql import types as T
 
 from textsift.session import ship_package
 
-BROADCAST_TOKEN_ROWS = 2_000_000
+#: Most token vectors that every task gets a copy of.
+MATRIX_TOKENS = 100_000
 
 
-def _token_side(token_vectors: DataFrame, broadcast_limit: int) -> DataFrame:
-    side = token_vectors.select("token", array_to_vector("vector").alias("_vec"))
-    n = token_vectors.count()
-    return F.broadcast(side) if n <= broadcast_limit else side
-
-
-def mean_token_embedding(docs: DataFrame, id_col: str, text_col: str, token_vectors: DataFrame,
-                         dim: int, max_chars: int = 1000, out_col: str = "embedding",
-                         broadcast_limit: int = BROADCAST_TOKEN_ROWS) -> DataFrame:
-    """``(id, embedding array<double>)`` for every document.
+def mean_token_embedding(docs: DataFrame, text_col: str, token_vectors: DataFrame, dim: int,
+                         max_chars: int = 1000, out_col: str = "embedding",
+                         matrix_tokens: int = MATRIX_TOKENS) -> DataFrame:
+    """Add ``out_col``, an array<double> with the mean vector of each row's known tokens.
 
     Tokens are the single-space-separated pieces of the first ``max_chars``
     code points (empty pieces dropped; a word cut at the limit stays cut).
-    The embedding is the mean of the vectors of tokens found in the table,
-    each occurrence counted; ``dim`` zeros when none is found.
+    Each occurrence counts; the result is ``dim`` zeros when no token is known.
     """
     prefix = F.substring(F.coalesce(F.col(text_col), F.lit("")), 1, max_chars)
-    pieces = F.filter(F.split(prefix, " "), lambda t: t != "")
-    # explode_outer keeps documents without tokens, so every id gets a row.
-    toks = docs.select(id_col, F.explode_outer(pieces).alias("token"))
-    zeros = array_to_vector(F.array_repeat(F.lit(0.0), dim))
-    joined = toks.join(_token_side(token_vectors, broadcast_limit), "token", "left")
-    summed = joined.groupBy(id_col).agg(
-        Summarizer.sum(F.coalesce(F.col("_vec"), zeros)).alias("_sum"),
-        F.count("_vec").alias("_found"))
-    found = F.col("_found").cast("double")
-    return summed.select(
-        id_col,
-        F.when(F.col("_found") > 0,
-               F.transform(vector_to_array("_sum"), lambda v: v / found))
-         .otherwise(F.array_repeat(F.lit(0.0), dim)).alias(out_col))
+    known = token_vectors.select("token", "vector").limit(matrix_tokens + 1).collect()
+    if len(known) > matrix_tokens:
+        return _joined_embedding(docs.withColumn("_prefix", prefix), token_vectors, dim, out_col)
+    ship_package(docs.sparkSession)
+    position = {r["token"]: i for i, r in enumerate(known)}
+    matrix = np.array([r["vector"] for r in known], dtype=np.float64).reshape(len(known), dim)
+
+    @F.pandas_udf("array<double>")
+    def mean_vector(texts: pd.Series) -> pd.Series:
+        found = ([position[t] for t in text.split(" ") if t in position] for text in texts)
+        return pd.Series([matrix[at].mean(axis=0) if at else np.zeros(dim) for at in found], dtype=object)
+
+    return docs.withColumn(out_col, mean_vector(prefix))
+
+
+def _joined_embedding(docs: DataFrame, token_vectors: DataFrame, dim: int, out_col: str) -> DataFrame:
+    """The same means for a token table of any size; ``_prefix`` holds the text to embed."""
+    tokens = docs.select("_prefix").distinct().select("_prefix", F.explode(F.split("_prefix", " ")).alias("token"))
+    means = (tokens.join(token_vectors.select("token", array_to_vector("vector").alias("_vec")), "token")
+             .groupBy("_prefix").agg(vector_to_array(Summarizer.mean(F.col("_vec"))).alias(out_col)))
+    return docs.join(means, "_prefix", "left").drop("_prefix").withColumn(
+        out_col, F.coalesce(out_col, F.array_repeat(F.lit(0.0), dim)))
 
 
 class HashingSentenceEncoder:

@@ -81,8 +81,30 @@ def classification_report(spark: SparkSession, preds: DataFrame, class_names: di
 
 
 def leaderboard(runs: DataFrame, metric: str, order_col: str = "run_order") -> DataFrame:
-    """Runs by a metric, descending; equal runs keep their run order."""
-    return runs.orderBy(F.desc(metric), F.asc(order_col))
+    """Add ``rank``, 1 for the highest metric; equal runs keep their run order.
+
+    A run table has one row per model, so the window is tiny.
+    """
+    return runs.withColumn("rank", F.row_number().over(Window.orderBy(F.desc(metric), F.asc(order_col))))
+
+
+def threshold_curve(preds: DataFrame, decimals: int = 6) -> DataFrame:
+    """What flagging every row with at least this row's probability would give, for each row.
+
+    ``preds`` holds ``label`` and ``prob_1``, which is rounded.  Adds n_flagged, precision, recall and
+    false_alarm_rate.  The running sums go over the distinct rounded probabilities, at most a million
+    and one for six decimals, however many rows there are.
+    """
+    preds = preds.withColumn("prob_1", F.round("prob_1", decimals))
+    steps = preds.groupBy("prob_1").agg(F.count("*").alias("n"), F.count_if(F.col("label") == 1).alias("n1"))
+    above, every = Window.orderBy(F.desc("prob_1")), Window.partitionBy()
+    sums = steps.select("prob_1", F.sum("n").over(above).alias("n_flagged"), F.sum("n1").over(above).alias("hits"),
+                        F.sum("n").over(every).alias("rows"), F.sum("n1").over(every).alias("positives"))
+    curve = sums.select("prob_1", "n_flagged", _ratio(F.col("hits"), F.col("n_flagged")).alias("precision"),
+                        _ratio(F.col("hits"), F.col("positives")).alias("recall"),
+                        _ratio(F.col("n_flagged") - F.col("hits"), F.col("rows") - F.col("positives"))
+                        .alias("false_alarm_rate"))
+    return preds.join(curve, "prob_1")
 
 
 def flag_best(runs: DataFrame, metric: str, order_cols: list[str], flag: str = "selected") -> DataFrame:

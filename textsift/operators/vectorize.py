@@ -112,19 +112,22 @@ def bag_of_words_long(docs: DataFrame, id_col: str, vocabulary: DataFrame,
             .select(id_col, "term", "idx", F.col("n").cast("long").alias("n")))
 
 
-def tfidf_long(docs: DataFrame, id_col: str, vocabulary: DataFrame,
-               counts_col: str = "term_counts") -> DataFrame:
-    """``(id, term, idx, weight)``: count x idf, scaled to unit length per document.
+def sparse_entries(vector_col: str) -> F.Column:
+    """The non-zero entries of a sparse vector column as an array of (idx, weight)."""
+    parts = F.unwrap_udt(vector_col)
+    return F.arrays_zip(parts["indices"].alias("idx"), parts["values"].alias("weight"))
 
-    ``vocabulary`` must carry ``idf``.  The per-document norm is a window over
-    the joined rows, partitioned by document id.
+
+def tfidf_long(docs: DataFrame, id_col: str, vocabulary: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``(id, keep..., term, idx, weight)``: count x idf, scaled to unit length per document.
+
+    ``vocabulary`` must carry ``idf``.  Each document's vector is built in its own row from the column
+    ``terms``; the vocabulary is at most K rows, so it is broadcast to name the terms.
     """
-    vocab = F.broadcast(vocabulary.select("term", "idx", "idf"))
-    raw = (doc_term_counts(docs, id_col, counts_col)
-           .join(vocab, "term")
-           .select(id_col, "term", "idx", (F.col("n") * F.col("idf")).alias("raw")))
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(id_col)))
-    return raw.select(id_col, "term", "idx", (F.col("raw") / norm).alias("weight"))
+    vectorizer = TfidfVectorizer.from_table(vocabulary)
+    names = docs.sparkSession.createDataFrame(list(enumerate(vectorizer.terms)), "idx int, term string")
+    entries = vectorizer.transform(docs).select(id_col, *(keep or []), F.inline(sparse_entries("tfidf")))
+    return entries.join(F.broadcast(names), "idx").select(id_col, *(keep or []), "term", "idx", "weight")
 
 
 class TfidfVectorizer:

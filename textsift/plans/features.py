@@ -124,9 +124,7 @@ def email_tfidf_train_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = docs.withColumn("split", split.split_column(docs, "msg_id", 0.2, SEED, strata="label"))
     train = docs.where(F.col("split") == "train")
     vocab = vectorize.with_idf(vectorize.fit_vocabulary(train, EMAIL_VOCAB_SIZE), train.count())
-    weights = vectorize.tfidf_long(docs, "msg_id", vocab)
-    return weights.join(docs.select("msg_id", "split"), "msg_id").select(
-        "msg_id", "split", "term", "idx", "weight")
+    return vectorize.tfidf_long(docs, "msg_id", vocab, keep=["split"])
 
 
 def request_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +146,8 @@ def mean_token_embedding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean vector of known tokens in each cleaned body's first 1,000 characters."""
     docs = mail_documents(spark, tables_dir)
     tokens = read_table(spark, tables_dir, "token_vectors")
-    return embed.mean_token_embedding(docs, "msg_id", "cleaned", tokens, EMBED_DIM, EMBED_CHARS)
+    return embed.mean_token_embedding(docs.select("msg_id", "cleaned"), "cleaned", tokens, EMBED_DIM,
+                                      EMBED_CHARS).select("msg_id", "embedding")
 
 
 def sentence_embeddings(spark: SparkSession, tables_dir: str, make_encoder=None) -> DataFrame:

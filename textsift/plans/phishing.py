@@ -34,9 +34,10 @@ from pyspark.sql import functions as F
 from textsift.functions import text as T
 from textsift.functions.signals import SIGNAL_NAMES, email_signal_columns
 from textsift.operators import embed, explain, features, split, vectorize
-from textsift.operators.evaluate import binary_metrics, classification_report, confusion_matrix, flag_best
+from textsift.operators.evaluate import binary_metrics, classification_report, confusion_matrix, flag_best, threshold_curve
 from textsift.operators.models import ModelSpec, make_estimator, score, with_double_label
 from textsift.operators.neighbours import dense_to_sparse_columns, knn_vote
+from textsift.operators.prepare import normalize_requests
 from textsift.plans import features as FE
 from textsift.plans.memo import memo
 from textsift.session import run_folder
@@ -67,17 +68,14 @@ class PhishingData:
     scaler: features.FittedScaler
 
 
-def featurize(docs: DataFrame, id_col: str, vectorizer: vectorize.TfidfVectorizer,
-              token_vectors: DataFrame) -> DataFrame:
-    """Signals + TF-IDF + mean-token embedding, assembled into ``features``.
+def featurize(docs: DataFrame, vectorizer: vectorize.TfidfVectorizer, token_vectors: DataFrame) -> DataFrame:
+    """Signals + TF-IDF + mean-token embedding, assembled into ``features``, row by row.
 
-    ``docs`` needs the six signal columns, ``cleaned`` and ``terms``.  The
-    embedding is a grouped aggregate by id, joined back on the id.
+    ``docs`` needs the six signal columns, ``cleaned`` and ``terms``.
     """
-    tfidf = vectorizer.transform(docs)
-    emb = embed.mean_token_embedding(docs, id_col, "cleaned", token_vectors, FE.EMBED_DIM, FE.EMBED_CHARS)
-    joined = tfidf.join(emb.withColumn("embedding_vec", array_to_vector("embedding")), id_col)
-    return features.assemble(joined, list(SIGNAL_NAMES),
+    embedded = embed.mean_token_embedding(vectorizer.transform(docs), "cleaned", token_vectors,
+                                          FE.EMBED_DIM, FE.EMBED_CHARS)
+    return features.assemble(embedded.withColumn("embedding_vec", array_to_vector("embedding")), list(SIGNAL_NAMES),
                              [("tfidf", vectorizer.width), ("embedding_vec", FE.EMBED_DIM)])
 
 
@@ -101,7 +99,7 @@ def phishing_data(spark: SparkSession, tables_dir: str) -> PhishingData:
                             run_folder(spark, tables_dir, "email_vocabulary"))
         vectorizer = vectorize.TfidfVectorizer.from_table(vocab, input_col="terms", output_col="tfidf")
         tokens = read_table(spark, tables_dir, "token_vectors")
-        feats = featurize(docs, "msg_id", vectorizer, tokens)
+        feats = featurize(docs, vectorizer, tokens)
         assignment = split.split_column(docs.select("msg_id", "label"), "msg_id", 0.2, FE.SEED, "label")
         table = with_double_label(feats.select("msg_id", "label", assignment.alias("split"), "features"))
         table = write_table(table, run_folder(spark, tables_dir, "phishing_features"), spread=True)
@@ -166,10 +164,10 @@ def knn_classify(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Majority vote of the 5 nearest training messages in mean-token embedding space."""
     docs = FE.mail_documents(spark, tables_dir)
     tokens = read_table(spark, tables_dir, "token_vectors")
-    emb = embed.mean_token_embedding(docs, "msg_id", "cleaned", tokens, FE.EMBED_DIM, FE.EMBED_CHARS)
     assignment = split.split_column(docs.select("msg_id", "label"), "msg_id", 0.2, FE.SEED, "label")
-    rows = (docs.select("msg_id", "label", assignment.alias("split")).join(emb, "msg_id")
-            .withColumnRenamed("msg_id", "id"))
+    rows = embed.mean_token_embedding(
+        docs.select(F.col("msg_id").alias("id"), "label", assignment.alias("split"), "cleaned"),
+        "cleaned", tokens, FE.EMBED_DIM, FE.EMBED_CHARS).drop("cleaned")
     rows = dense_to_sparse_columns(rows, "embedding")
     votes = knn_vote(rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"),
                      k, FE.EMBED_DIM)
@@ -221,7 +219,7 @@ def email_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_terms = vocab.count()
     width = len(SIGNAL_NAMES) + n_terms + FE.EMBED_DIM
     weights = vectorize.tfidf_long(docs, "msg_id", vocab)
-    emb = embed.mean_token_embedding(docs, "msg_id", "cleaned", tokens, FE.EMBED_DIM, FE.EMBED_CHARS)
+    emb = embed.mean_token_embedding(docs.select("msg_id", "cleaned"), "cleaned", tokens, FE.EMBED_DIM, FE.EMBED_CHARS)
     signals = docs.select("msg_id", *SIGNAL_NAMES)
     parts = features.long_form(signals, "msg_id", list(SIGNAL_NAMES), None, 0, None, 0, width)
     parts = parts.unionByName(features.long_form(emb, "msg_id", [], weights, len(SIGNAL_NAMES),
@@ -237,22 +235,43 @@ def feature_standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(table, run_folder(spark, tables_dir, "phishing_scaler"))
 
 
-def permutation_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean test accuracy lost when each feature is shuffled (5 repeats), selected model."""
+def permutation_importance(spark: SparkSession, tables_dir: str, max_rows: int | None = None) -> DataFrame:
+    """Mean test accuracy lost when each feature is shuffled (5 repeats), selected model.
+
+    All test rows take part unless ``max_rows`` asks for a seeded sample of that size.
+    """
     def build():
         data = phishing_data(spark, tables_dir)
         spec = _selected_spec(spark, tables_dir)
         pipeline = fit_email_model(spark, tables_dir, spec)
-        test = data.table.where(F.col("split") == "test").select("msg_id", "label", "features")
-        sample = split.exact_sample(test, "msg_id", IMPORTANCE_ROWS, FE.SEED)
-        imp = explain.permutation_importance(sample, "msg_id", pipeline, spec.kind, data.width,
+        rows = data.table.where(F.col("split") == "test").select("msg_id", "label", "features")
+        if max_rows is not None:
+            rows = split.exact_sample(rows, "msg_id", max_rows, FE.SEED)
+        imp = explain.permutation_importance(rows, "msg_id", pipeline, spec.kind, data.width,
                                              IMPORTANCE_REPEATS, FE.SEED)
         catalog = feature_catalog(spark, tables_dir)
         out = (imp.join(F.broadcast(catalog), "idx")
                .select(F.lit(spec.name).alias("model"), "idx", "feature", "feature_type",
                        "importance_mean", "importance_std"))
         return write_table(out, run_folder(spark, tables_dir, "permutation_importance"))
-    return memo(spark, tables_dir, "importance", build).orderBy(F.desc("importance_mean"), "idx")
+    return memo(spark, tables_dir, ("importance", max_rows), build).orderBy(F.desc("importance_mean"), "idx")
+
+
+def phishing_top_features(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The features the selected model leans on most: the largest signed importances, then by magnitude."""
+    importance = permutation_importance(spark, tables_dir).select("idx", "importance_mean")
+    catalog = feature_catalog(spark, tables_dir)
+    listing = lambda name, by_abs: explain.top_features(importance, catalog, n, by_abs).select(
+        F.lit(name).alias("listing"), "rank", "idx", "feature", "feature_type", "importance")
+    return listing("signed", False).unionByName(listing("absolute", True))
+
+
+def phishing_threshold_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall and false alarms of the selected model at every probability cut-off."""
+    preds = write_table(_test_predictions(spark, tables_dir, _selected_spec(spark, tables_dir)),
+                        run_folder(spark, tables_dir, "selected_predictions"))
+    return threshold_curve(preds).select("msg_id", "label", "prob_1", "n_flagged", "precision", "recall",
+                                         "false_alarm_rate")
 
 
 def export_bundle(spark: SparkSession, tables_dir: str) -> str:
@@ -286,7 +305,7 @@ def phishing_train_explain(spark: SparkSession, tables_dir: str) -> DataFrame:
         write_table(confusion_matrix(spark, preds), run_folder(spark, tables_dir, "selected_confusion"))
         write_table(classification_report(spark, preds, MAIL_CLASS_NAMES),
                     run_folder(spark, tables_dir, "selected_report"))
-        imp = permutation_importance(spark, tables_dir)
+        imp = permutation_importance(spark, tables_dir, IMPORTANCE_ROWS)
         top = explain.top_features(imp.select("idx", "importance_mean"),
                                    feature_catalog(spark, tables_dir), 20, by_abs=True)
         write_table(top, run_folder(spark, tables_dir, "top_features"))
@@ -346,26 +365,53 @@ class BundleScorer:
     def load(cls, spark: SparkSession, path: str, cleaner: str | None = None) -> "BundleScorer":
         return cls(spark, B.load_bundle(spark, path), cleaner)
 
-    def score(self, df: DataFrame, id_col: str, keep: list[str] | None = None) -> DataFrame:
-        """Verdict rows for ``(id, subject, body, keep...)`` input rows."""
+    def predict(self, df: DataFrame, id_col: str, keep: list[str] | None = None) -> DataFrame:
+        """Signals, ``cleaned``, ``prob_1`` and ``prediction`` of ``(id, subject, body, keep...)`` rows.
+
+        Every row is scored by itself, without a shuffle, so rows may share an id.
+        """
         keep = keep or []
         docs = message_documents(df.select(id_col, *keep, "subject", "body"), id_col, self.cleaner)
-        feats = featurize(docs, id_col, self.vectorizer, self.token_vectors)
-        kind = self.bundle.manifest["model_kind"]
-        out = self.bundle.model.transform(feats)
-        from pyspark.ml.functions import vector_to_array
-        prob = vector_to_array("probability")[1]
-        if kind == "naive_bayes":
-            raw = vector_to_array("rawPrediction")
-            pred = (raw[1] > raw[0]).cast("int")
-        else:
-            pred = (prob > 0.5).cast("int")
-        return out.select(id_col, *keep, *verdict_columns(prob, pred))
-
-
-def phishing_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every stored message with the saved bundle and store the verdicts."""
-    scorer = BundleScorer.load(spark, export_bundle(spark, tables_dir))
+        return score(self.bundle.model, featurize(docs, self.vectorizer, self.token_vectors),
+                     [id_col, *keep, "cleaned", *SIGNAL_NAMES], self.bundle.manifest["model_kind"])
+
+    def score(self, df: DataFrame, id_col: str, keep: list[str] | None = None) -> DataFrame:
+        """Verdict rows for ``(id, subject, body, keep...)`` input rows."""
+        return self.predict(df, id_col, keep).select(
+            id_col, *(keep or []), *verdict_columns(F.col("prob_1"), F.col("prediction")))
+
+
+def phishing_batch_scoring(spark: SparkSession, tables_dir: str, bundle_path: str | None = None) -> DataFrame:
+    """Score every stored message with a saved bundle and store the verdicts.
+
+    Without ``bundle_path``, the bundle trained on the folder's own messages is used.
+    """
+    scorer = BundleScorer.load(spark, bundle_path or export_bundle(spark, tables_dir))
     mail = read_table(spark, tables_dir, "mail_messages")
     verdicts = scorer.score(mail, "msg_id")
     return write_table(verdicts, run_folder(spark, tables_dir, "phishing_verdicts"))
+
+
+def phishing_cleaner_ablation(spark: SparkSession, tables_dir: str, bundle_path: str | None = None) -> DataFrame:
+    """The same requests scored with the training and the serving cleaner, to size the skew in verdicts.
+
+    One row per request id; the totals (requests, differing texts, differing verdicts) are stored.
+    """
+    path = bundle_path or export_bundle(spark, tables_dir)
+    requests = write_table(normalize_requests(read_table(spark, tables_dir, "mail_requests"))
+                           .dropDuplicates(["request_id"]), run_folder(spark, tables_dir, "distinct_requests"))
+
+    def scored(cleaner: str, name: str) -> DataFrame:
+        return BundleScorer.load(spark, path, cleaner).predict(requests, "request_id").select(
+            "request_id", F.col("cleaned").alias(f"{name}_text"), F.col("prob_1").alias(f"{name}_prob"),
+            F.col("prediction").alias(f"{name}_prediction"))
+
+    both = scored("training", "train").join(scored("serving", "serve"), "request_id").select(
+        "request_id", (F.col("train_text") != F.col("serve_text")).alias("text_differs"), "train_prob", "serve_prob",
+        "train_prediction", "serve_prediction",
+        (F.col("train_prediction") != F.col("serve_prediction")).alias("verdict_differs"))
+    both = write_table(both, run_folder(spark, tables_dir, "cleaner_ablation"))
+    write_table(both.agg(F.count("*").alias("requests"), F.count_if("text_differs").alias("differing_texts"),
+                         F.count_if("verdict_differs").alias("differing_verdicts")),
+                run_folder(spark, tables_dir, "cleaner_ablation_totals"))
+    return both
