@@ -6,6 +6,7 @@ All texts and pages are made up for the tests.
 import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -107,17 +108,52 @@ def test_pages_keep_the_article_alone(spark):
     assert found == {0: story_text, 1: story_text, 2: story_text, 3: story_text, 4: "", 5: "", 6: "just text"}
 
 
-def test_backoff_model_is_normalised_and_beats_unigrams(spark, docs):
-    two, one, unknown = katz.fit(katz.bigrams(docs, F.lit(True)))
-    p = {r.token: 10 ** r.logp for r in one.collect() if r.logp is not None}
-    backoff = {r.token: 10 ** r.backoff for r in one.collect() if r.backoff is not None}
-    assert sum(p.values()) + 10 ** unknown["logp"] == pytest.approx(1)
-    seen = {}
-    for r in two.collect():
-        seen.setdefault(r.context, {})[r.token] = 10 ** r.logp
-    for context, direct in seen.items():
-        rest = sum(p[t] for t in p if t not in direct) + 10 ** unknown["logp"]
-        assert sum(direct.values()) + backoff[context] * rest == pytest.approx(1)
-    rows = katz.score(docs, F.col("doc_id") % 7 != 2).collect()
-    assert len(rows) == 902 and all(math.isfinite(r.score) and r.score < 0 for r in rows)
-    assert {r.n_tokens for r in rows if r.doc_id in (900, 901)} == {1}
+def plain_discounts(counts):
+    n = Counter(counts.values())
+    top = 6 * n[6] / n[1]
+    turing = {r: ((r + 1) * n[r + 1] / (r * n[r]) - top) / (1 - top) if n[r] and top != 1 else 0 for r in range(1, 6)}
+    return {r: t if 0 < t < 1 else 1 - max(0.1, n[1] / (n[1] + 2 * n[2])) / r for r, t in turing.items()}
+
+
+@pytest.mark.parametrize("sizes", [(4_000_000, 2_000_000), (900, 3_000)])
+def test_backoff_scores_match_a_plain_normalised_model(spark, sizes):
+    """The model in dictionaries: every context must sum to one, and every text get the same score."""
+    rng = random.Random(8)
+    texts = [" ".join(f"W{int(rng.paretovariate(0.7)) % 400}" for _ in range(rng.randrange(60))) for _ in range(300)]
+    texts += [None, "", " \t", "never seen", "a " * 3000, texts[0], texts[0]]
+    sequences = [["\n\n", *(t or "").lower().split(), "\n"] for t in texts]
+    learned = [s for i, s in enumerate(sequences) if i % 7 != 2]
+    two = Counter(pair for s in learned for pair in zip(s, s[1:]))
+    one = Counter(token for s in learned for token in s[1:])
+    d1, d2, total = plain_discounts(one), plain_discounts(two), sum(one.values())
+    p = {t: n * d1.get(n, 1) / total for t, n in one.items()}
+    unknown = 1 - sum(p.values())
+    followers = {}
+    for (c, t), n in two.items():
+        followers.setdefault(c, {})[t] = n
+    model = {}
+    for c, seen in followers.items():
+        kept, whole = sum(n * d2.get(n, 1) for n in seen.values()), sum(seen.values())
+        whole += kept > whole - 1e-6
+        backoff = (1 - kept / whole) / (1 - sum(p[t] for t in seen))
+        model[c] = {t: n * d2.get(n, 1) / whole for t, n in seen.items()}, backoff
+        assert sum(model[c][0].values()) + backoff * (sum(p[t] for t in p if t not in seen) + unknown) == pytest.approx(1)
+
+    def plain(s):
+        direct = [(model.get(c, ({}, 1.0)), t) for c, t in zip(s, s[1:])]
+        return sum(math.log10(seen.get(t) or backoff * p.get(t, unknown)) for (seen, backoff), t in direct)
+
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, size string")
+    rows = katz.score(docs.unionByName(docs.filter("doc_id = 2")), F.col("doc_id") % 7 != 2, *sizes).collect()
+    assert len(rows) == len(texts) + 1
+    for r in rows:
+        s = sequences[r.doc_id]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(s) - 1, sum(t in one for t in s[1:]), total)
+        assert r.score == pytest.approx(plain(s))
+        assert r.base_score == pytest.approx(sum(math.log10((one[t] + 1) / (total + len(one) + 1)) for t in s[1:]))
+
+
+def test_backoff_model_of_nothing(spark, docs):
+    assert katz.score(docs.limit(0), F.lit(True)).count() == 0
+    rows = katz.score(docs, F.lit(None).cast("boolean")).collect()
+    assert len(rows) == 903 and all(r.score == 0 and r.n_known == r.train_tokens == 0 for r in rows)
