@@ -32,12 +32,17 @@ SECOND_PERSON = frozenset("you your yours u ur du dich dir dein deine ihr euch t
 DISGUISE = str.maketrans("013457@$!", "oieastasi")
 
 _LETTERS = re.compile(r"[^\W\d_]+")
-_DISGUISED = re.compile(r"[^\W\d_]+(?:[0-9@$!*_.-]+[^\W\d_]+)+|[@$0-9]+[^\W\d_]+")
+# runs are taken whole and from their start, so a long run is read once
+_DISGUISED = re.compile(r"(?<![^\W\d_])[^\W\d_]++(?:[0-9@$!*_.-]++[^\W\d_]++)+|(?<![@$0-9])[@$0-9]++[^\W\d_]+")
+_SIGN = re.compile(r"[0-9@$!*_.-][^\W\d_]")
 
 
 def disguised_words(text: str) -> list[str]:
     """Words with digits or signs in place of letters or between them, brought back to letters."""
-    return ["".join(_LETTERS.findall(m.translate(DISGUISE))) for m in _DISGUISED.findall(text)]
+    if not _SIGN.search(text):
+        return []
+    return ["".join(_LETTERS.findall(m.translate(DISGUISE)))
+            for part in text.split() if _SIGN.search(part) for m in _DISGUISED.findall(part)]
 
 
 def dense_features(text: str | None, lexicon: dict[str, float]) -> list[float]:
