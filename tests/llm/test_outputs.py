@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from textsift.llm import katz, mixing, pages, sharding, tokens
 
@@ -69,19 +70,19 @@ def test_shards_fit_and_only_full_ones_are_split(docs):
 
 def test_token_shards_round_trip(spark, docs, work_dir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    odd = ["  two  spaces \n\n", "日本語 текст  x", "<|endoftext|> it's", "a\x1fb\x85c"] + ["again and again " * 90] * 3
+    odd = ["  two  spaces \n\n", "日本語 текст  x", "<|endoftext|> it's", "a <|endoftext|> b", "a\x1fb\x85c"] + ["again and again " * 90] * 3
     texts = docs.limit(200).unionByName(
         spark.createDataFrame([(10_000 + i, t, "a", "x") for i, t in enumerate(odd)], DOCS))
     tokens.write_tokens(texts, path, 2, f"{work_dir}/tokens")
     blocks = spark.read.parquet(f"{work_dir}/tokens")
-    encoder = tokens.Encoder(path).tokenizer
+    encoder = Tokenizer.from_file(path)
     expected = {r.doc_id: encoder.encode(r.text or "", add_special_tokens=False).ids + [2] for r in texts.collect()}
     start = 0
     digest = {r.doc_id: r for r in tokens.token_digest(blocks).collect()}
     for doc_id in sorted(expected):
         assert (digest[doc_id].start, digest[doc_id].n_tokens) == (start, len(expected[doc_id]))
         start += len(expected[doc_id])
-    some = [3, 10_001, 10_005]
+    some = [3, 10_001, 10_003, 10_006]
     assert {r.doc_id: r.ids for r in tokens.read_documents(blocks, some).collect()} == {d: expected[d] for d in some}
 
 

@@ -12,6 +12,7 @@ from ``first_rule``; ``lengths``, the ids that each new symbol expands to; ``sym
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -36,7 +37,7 @@ SCHEMA = ("shard int, block int, doc_ids array<long>, n_tokens array<long>, firs
 #: How byte-level BPE cuts a text into pieces, each of which is encoded by itself.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters beyond these may be classed otherwise by the tokenizer's own tables.
-_OTHER = regex.compile(r"[^\t\n\r -~\u00A1-\u024F]")
+_OTHER = r"[^\t\n\r -~\u00A1-\u024F]"
 #: Pieces that a worker remembers before it starts anew.
 KNOWN_PIECES = 1_000_000
 
@@ -49,7 +50,9 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # an added token is found in the whole text, before it is cut into pieces
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uncut = re.compile("|".join([_OTHER, *added]))
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -57,10 +60,10 @@ class Encoder:
         return [np.array(c.ids, "<u4").tobytes() for c in codes]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of every text, without special tokens."""
+        """The ids of every text, with no special tokens but those that it spells out."""
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
-        cut = [None if _OTHER.search(t) else PIECES.findall(t) for t in texts]
+        cut = [None if self.uncut.search(t) else PIECES.findall(t) for t in texts]
         new = list({p for pieces in cut if pieces for p in pieces if p not in self.known})
         self.known.update(zip(new, self._encode(new)))
         whole = iter(self._encode([t for t, pieces in zip(texts, cut) if pieces is None]))
