@@ -109,6 +109,14 @@ def test_pages_keep_the_article_alone(spark):
     assert found == {0: story_text, 1: story_text, 2: story_text, 3: story_text, 4: "", 5: "", 6: "just text"}
 
 
+@pytest.mark.parametrize("attributes, shown", [
+    ('style="overflow:hidden"', True), ('aria-hidden="false"', True), ("data-hidden=x class='hidden id'", True),
+    ('data-role="nav" title="class=nav"', True), ("hidden", False), ('id=a HIDDEN=""', False), ("role=navigation", False)])
+def test_only_the_attribute_itself_hides_an_element(attributes, shown):
+    blocks, _ = pages.page_blocks(f"<body><div {attributes}><p>Some text.</p></div>")
+    assert [b.text for b in blocks] == ["Some text."] * shown
+
+
 def plain_discounts(counts):
     n = Counter(counts.values())
     top = 6 * n[6] / n[1]

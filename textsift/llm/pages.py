@@ -41,7 +41,7 @@ _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|svg|iframe|title)\b" + _ATTRIBUTES + r">.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)(" + _ATTRIBUTES + r")>|<[!?][^>]*>", re.S | re.I)
-_NAMES = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+_PAIRS = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _SPACE = re.compile(r"\s+")
 
 
@@ -100,7 +100,7 @@ def page_blocks(html: str | None) -> tuple[list[Block], list[str]]:
                 stack.pop()
             elif stack[-1][0] == "p":
                 stack.pop()
-            names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(m[4])} if m[4] else {}
+            names = {k.lower(): a or b or c for k, a, b, c in _PAIRS.findall(m[4])} if m[4] else {}
             kind = names.get("class", "") or names.get("id", "")
             inside_article = any(t in ("article", "main") for t, _, _ in stack)
             hidden = (stack[-1][2] or tag in CHROME or tag == "header" and not inside_article or "hidden" in names
