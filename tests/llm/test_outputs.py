@@ -117,6 +117,21 @@ def test_only_the_attribute_itself_hides_an_element(attributes, shown):
     assert [b.text for b in blocks] == ["Some text."] * shown
 
 
+LONG, SHORT = "A long paragraph of the story. " * 20, "A short one."
+
+
+@pytest.mark.parametrize("body", [
+    f"<article><h1>Head</h1><div class=content><p>{LONG}<p>{SHORT}</div></article>",
+    f"<article><h1>Head</h1><section class=a><p>{LONG}</section><section class=b><p>{SHORT}</section></article>",
+    f"<main><h1>Head</h1><article><div><div><p>{LONG}</div><p>{SHORT}</div></article></main>",
+    f"<div id=top><h1>Site</h1></div><div class=post><h2>Head</h2><div><div class=text><p>{LONG}<p>{SHORT}</div></div></div>",
+    f"<div>Slogan</div><div class=post><h1>Head</h1><div class=a><p>{LONG}</div><p>{SHORT}</div>",
+    f"<h1>Head</h1><div class=a><p>{LONG}</div><div class=b><p>{LONG[:-1]}</div><p>{SHORT}"])
+def test_nested_articles_are_whole(body):
+    text = pages.main_text(f"<body><nav><a href=/>Home</a></nav>{body}<footer>End</footer>", None)
+    assert text.split("\n\n") == ["Head", *[LONG.strip()] * body.count(LONG[:-1]), SHORT]
+
+
 def plain_discounts(counts):
     n = Counter(counts.values())
     top = 6 * n[6] / n[1]

@@ -1,7 +1,7 @@
 """Extract the main text of web pages by the container that a host's pages agree on.
 
-Every page scores its containers by the prose in them.  The best container's path of tags and classes,
-with numbers generalised, is the page's vote.  Votes are summed per host, and each page is read again
+Every page looks for the container that holds its article whole.  That container's path of tags and
+classes, with numbers generalised, is the page's vote.  Votes are summed per host, and each page is read again
 by its host's winning path.  A page without that path uses its own best container.
 """
 
@@ -36,6 +36,9 @@ FURNITURE = frozenset("ad ads advert adverts advertisement alert banner breadcru
 IMPLIED_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                "th": {"td", "th"}, "option": {"option"}}
 
+#: Elements of an article's headline, and the share of a page's prose that counts as nearly all.
+HEADLINES, NEARLY_ALL = frozenset(("h1", "h2")), 0.9
+
 _ATTRIBUTES = r"""(?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+"""
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -46,10 +49,11 @@ _SPACE = re.compile(r"\s+")
 
 
 class Block(NamedTuple):
-    """A paragraph: its text, how much of it is link text, and the containers around it, outermost first."""
+    """A paragraph: its text, how much of it is link text, its element, and the containers around it, outermost first."""
 
     text: str
     linked: int
+    tag: str
     path: tuple[int, ...]
 
 
@@ -69,7 +73,7 @@ def page_blocks(html: str | None) -> tuple[list[Block], list[str]]:
         text = _SPACE.sub(" ", unescape("".join(parts))).strip()
         if text and not stack[-1][2]:
             inside = dict.fromkeys(c for _, c, _ in stack)
-            blocks.append(Block(text, min(linked, len(text)), tuple(inside)))
+            blocks.append(Block(text, min(linked, len(text)), stack[-1][0], tuple(inside)))
         parts.clear()
         linked = 0
 
@@ -119,21 +123,39 @@ def page_blocks(html: str | None) -> tuple[list[Block], list[str]]:
 
 
 def best_path(html: str | None) -> tuple[str | None, float]:
-    """The path of the container with the most prose of its own, and its share of the page's prose.
+    """The path of the container that holds the article, and its share of the page's prose.
 
-    A block counts by its length without link text, in full for its own container, and half for the
-    one around it, so that articles cut into sections are still found.
+    Prose is text outside furniture, less link text.  The innermost container with nearly all of it is
+    the core.  An ``article`` or ``main`` around the core is taken whole.  Otherwise containers further
+    out count if they add a headline that the core lacks, or, below ``body``, paragraphs of their own.
     """
     blocks, paths = page_blocks(html)
-    scores: dict[str, float] = {}
-    for b in blocks:
-        prose = max(0, len(b.text) - 2 * b.linked)
-        for around, weight in zip(reversed(b.path), (1.0, 0.5)):
-            scores[paths[around]] = scores.get(paths[around], 0.0) + prose * weight
-    if not scores or not any(scores.values()):
+    prose = [max(0, len(b.text) - 2 * b.linked) for b in blocks]
+    held = [0] * len(paths)
+    for b, n in zip(blocks, prose):
+        for c in b.path:
+            held[c] += n
+    if not held[0]:
         return None, 0.0
-    path = max(scores, key=lambda p: (scores[p], p))
-    return path, scores[path] / sum(scores.values())
+    core = max(c for c, n in enumerate(held) if n >= NEARLY_ALL * held[0])
+    around = next(b.path[:b.path.index(core) + 1] for b in blocks if core in b.path)
+    tags = {c: paths[c].removeprefix(f"{paths[up]}>").split(".")[0] for up, c in zip(around, around[1:])}
+    marked = [c for kind in ("article", "main") for c in around if tags.get(c) == kind]
+    at = around.index(marked[0] if marked else core)
+    # how many of the containers around the core a block shares
+    shared = [sum(x == y for x, y in zip(b.path, around)) for b in blocks]
+    for i in reversed(range(at)):
+        top = tags.get(around[i], "html") in ("html", "body")
+        before = next(k for k, n in enumerate(shared) if n > at)
+        headline = (not any(b.tag in HEADLINES for b, n in zip(blocks, shared) if n > at)
+                    and any(b.tag in HEADLINES and n > i and (not top or len(b.path) == i + 1)
+                            for b, n in zip(blocks[:before], shared)))
+        own = not marked and not top and any(
+            n and b.tag == "p" and k == len(b.path) == i + 1 for b, n, k in zip(blocks, prose, shared))
+        if headline or own:
+            at = i
+    core = around[at]
+    return paths[core], held[core] / held[0]
 
 
 def main_text(html: str | None, host_path: str | None) -> str:
