@@ -60,6 +60,14 @@ def test_personal_data_spans():
     assert pii.find_spans(None) == pii.find_spans("1" * 200_000 + "." * 9 + "a" * 200_000) == []
 
 
+def test_account_numbers_end_where_their_country_says():
+    british, german = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"
+    for text, expected in [(f"{british} BIC DEUTDEFF", [british]), (f"{british} 100 EUR", [british]),
+                           (f"{british} {german} {german}", [british, german, german]),
+                           (f"GB00 WEST 1234 {german}", [german]), (f"{german}0", []), (f"IBAN {german}.", [german])]:
+        assert [text[s.start:s.end] for s in pii.find_spans(text) if s.kind == "iban"] == expected, text
+
+
 def test_personal_data_digest_keeps_every_row(spark, odd_texts):
     rows = pii.personal_data_digest(frame(spark, odd_texts)).collect()
     assert len(rows) == len(odd_texts) and all(r.spans == "" and r.n_email == 0 for r in rows)

@@ -30,13 +30,24 @@ REACH = 40
 #: Score of a pattern alone, what a passed checksum adds, and what a context word adds.
 PATTERN, CHECKSUM, NEARBY = 0.4, 0.4, 0.2
 
+#: Characters of an account number, without spaces, and the countries that use so many.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI BL CF CG CM DJ FR GA GF GP GQ GR IT KM MC MF MG MQ MR NC PF PM RE SM TD TF WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A run of digits without the three further parts is taken too, so that no run is scanned twice.
 _IP = re.compile(r"[0-9]++(\.[0-9]++\.[0-9]++\.[0-9]++)?")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?:" + "|".join(
+    f"(?:{'|'.join(countries.split())})[0-9]{{2}}(?:\\x20?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_LENGTHS.items()) + ")(?![A-Za-z0-9])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+)(-])(?<!\+[0-9]\x20)\(?[2-9][0-9]{2}\)?[\x20.-][2-9][0-9]{2}[\x20.-][0-9]{4}(?![0-9-])")
 _NATIONAL_ID = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _WORDS = {k: re.compile(r"\b(?:" + "|".join(map(re.escape, v.split())) + r")\b", re.I)
@@ -74,6 +85,16 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", domain.end() if domain else at + 1)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers as long as their country's, whatever follows; a failed one may hide the next."""
+    m = _IBAN.search(text)
+    while m:
+        valid = mod97(m[0].replace(" ", ""))
+        if valid:
+            yield m.span()
+        m = _IBAN.search(text, m.end() if valid else m.start() + 1)
+
+
 def find_spans(text: str | None, least_score: float = 0.55) -> list[Span]:
     """All personal data of a text, by kind and place; offsets are code points, the end is exclusive.
 
@@ -92,8 +113,7 @@ def find_spans(text: str | None, least_score: float = 0.55) -> list[Span]:
             found.append(("card", m.start(), m.end(), True))
     found += [("phone", m.start(), m.end(), False) for m in _PHONE.finditer(text)
               if 9 <= sum(c.isdigit() for c in m[0]) <= 15]
-    found += [("iban", m.start(), m.end(), True) for m in _IBAN.finditer(text)
-              if mod97(m[0].replace(" ", ""))]
+    found += [("iban", a, b, True) for a, b in _ibans(text)]
     taken = [(a, b) for _, a, b, _ in found]
     for kind, pattern in (("local_phone", _LOCAL_PHONE), ("national_id", _NATIONAL_ID)):
         found += [(kind, m.start(), m.end(), False) for m in pattern.finditer(text)
