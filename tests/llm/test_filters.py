@@ -131,3 +131,19 @@ def test_benchmark_passages_are_found_where_they_are(spark):
     assert found == {(0, 0): (1.0, 200), (1, 2): (0.86, 200), (3, 3): (1.0, 0), (7, 1): (1.0, 0)}
     clean = decontaminate.without_passages(frame(spark, texts), benchmark)
     assert {r.doc_id for r in clean.collect()} == {2, 4, 5, 6} and "n_words" in clean.columns
+
+
+def test_cut_and_edited_passages_are_found(spark):
+    rng = random.Random(2)
+    items = [[f"w{rng.randrange(10 ** 9)}" for _ in range(59 if i % 2 else 400)] for i in range(120)]
+    texts = []
+    for i, item in enumerate(items):
+        if i % 4 == 1:  # the start alone
+            texts.append(item[:52])
+        else:  # a run of other words, or of one word, as long as the least similarity allows
+            n, at = (2, 20) if i % 2 else (40, 100)
+            texts.append(item[:at] + [f"x{i}y{k * (i % 3 > 0)}" for k in range(n)] + item[at + n:])
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = decontaminate.find_passages(frame(spark, [" ".join(t) for t in texts]), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(120)}
+    assert {round(r.similarity, 2) for r in found if r.doc_id % 4 == 1} == {0.87}

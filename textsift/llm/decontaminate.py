@@ -29,10 +29,15 @@ def _shingles(words: str) -> F.Column:
 
 
 def _simhash(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """One SimHash of the column ``words`` for each row; ``keys`` name the row."""
+    """One SimHash of the column ``words`` for each row; ``keys`` name the row.
+
+    Each repeat of a word is a feature of its own, so no word outweighs the others.
+    """
     bits = [F.sum(F.shiftright("h", b).bitwiseAND(F.lit(1)) * 2 - 1).alias(f"b{b}") for b in range(64)]
-    votes = (rows.select(*keys, F.explode("words").alias("word"))
-             .select(*keys, F.xxhash64("word").alias("h")).groupBy(*keys).agg(*bits))
+    # the one-element array holds the sorted words, so that they are sorted once and not for each word
+    features = F.expr("""transform(array(array_sort(words)), s ->
+                         transform(s, (w, i) -> xxhash64(w, i - array_position(s, w))))[0]""")
+    votes = rows.select(*keys, F.explode(features).alias("h")).groupBy(*keys).agg(*bits)
     value = F.lit(0).cast("long")
     for b in range(64):
         value = value.bitwiseOR(F.when(F.col(f"b{b}") > 0, F.shiftleft(F.lit(1).cast("long"), b)).otherwise(F.lit(0).cast("long")))
@@ -47,7 +52,7 @@ def _blocks(radius: int) -> F.Column:
                      for k, (lo, hi) in enumerate(zip(edges, edges[1:]))])
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, radius: int = 14) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, radius: int = 22) -> DataFrame:
     """doc_id, item_id, similarity, start and n_words for every benchmark item found in a document.
 
     Similarity is the sum of the smaller over the sum of the larger counts of each five-word shingle of
@@ -55,8 +60,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8
     without words match nothing, and an item under five words only itself.  Rows equal in doc_id are
     one document, and null ids never match.  Other columns of both tables are ignored.
 
-    The fingerprints are of single words: a changed word moves one feature, not five, so passages at
-    the least similarity lie well within the radius.
+    The fingerprints are of single words: a changed word moves one feature, not five.  At the least
+    similarity a passage may differ in one run of words, a tenth of it, or lack a fifth at one end; the
+    radius leaves room for both.
     """
     items = store(benchmark.select("item_id", _words().alias("words")).filter("size(words) > 0")
                   .dropDuplicates(["item_id", "words"])
@@ -102,11 +108,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8
     common = (pairs.join(counted(windows, "window", "in_window"), "window")
               .join(counted(items, "item", "in_item"), ["item", "shingle"])
               .groupBy("window", "item").agg(F.sum(F.least("in_window", "in_item")).alias("common")))
-    # window and item have one length, so as many shingles
-    n_shingles = F.greatest(F.col("n_words") - (SHINGLE - 1), F.lit(1))
-    alike = F.col("common") / (2 * n_shingles - F.col("common"))
+    # a document shorter than the item is a window with fewer shingles
+    n_shingles = lambda n: F.greatest(F.col(n) - (SHINGLE - 1), F.lit(1))
+    alike = F.col("common") / (n_shingles("n_held") + n_shingles("n_words") - F.col("common"))
     return (common.join(items.select("item", "item_id"), "item")
-            .join(windows.select("window", "doc_id", "start", "n_words"), "window")
+            .join(windows.select("window", "doc_id", "start", "n_words", F.size("words").alias("n_held")), "window")
             .withColumn("similarity", alike).filter(F.col("similarity") >= similarity)
             .groupBy("doc_id", "item_id")
             .agg(F.max_by(F.struct("similarity", "start", "n_words"), F.struct("similarity", -F.col("start"))).alias("best"))
