@@ -109,6 +109,12 @@ def test_pages_keep_the_article_alone(spark):
     assert found == {0: story_text, 1: story_text, 2: story_text, 3: story_text, 4: "", 5: "", 6: "just text"}
 
 
+def test_copies_of_a_long_text_shrink_to_a_few_symbols():
+    part = np.tile(np.random.default_rng(1).integers(0, 50_000, 4_999).astype(np.uint32), 30)
+    rules, symbols = tokens.compress(part, 50_000)
+    assert (tokens.expand(symbols, rules, 50_000) == part).all() and len(symbols) <= 90
+
+
 @pytest.mark.parametrize("attributes, shown", [
     ('style="overflow:hidden"', True), ('aria-hidden="false"', True), ("data-hidden=x class='hidden id'", True),
     ('data-role="nav" title="class=nav"', True), ("hidden", False), ('id=a HIDDEN=""', False), ("role=navigation", False)])

@@ -27,8 +27,8 @@ from textsift.session import run_folder, ship_package
 
 #: Ids in a block before it is closed, and characters of text in a shard.
 BLOCK_TOKENS, SHARD_CHARS = 1_000_000, 32_000_000
-#: Re-Pair ends after so many rounds, or where no pair occurs this often.
-ROUNDS, LEAST_PAIRS = 6, 24
+#: Re-Pair ends where no pair occurs this often.
+LEAST_PAIRS = 24
 
 SCHEMA = ("shard int, block int, doc_ids array<long>, n_tokens array<long>, first_rule long, "
           "rules binary, lengths binary, symbols binary")
@@ -79,27 +79,30 @@ def _encoder(path: str) -> Encoder:
 def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
     """Rules (pairs of symbols) and the sequence that is left after replacing frequent pairs.
 
-    Each round counts all neighbouring pairs and replaces every pair at or above a falling bar.  Where
-    two replacements would overlap, the left one stands.
+    Each round counts all neighbouring pairs and replaces those that occur often enough.  Where two
+    replacements would overlap, the more frequent pair stands, so copies of a passage are replaced alike.
     """
     seq, rules = ids.astype(np.int64), []
     n_rules = 0
-    for _ in range(ROUNDS):
-        if len(seq) < 2:
-            break
-        # a cell of hashed pairs below the bar holds no frequent pair, so few pairs need sorting
+    while len(seq) > 1:
+        # a cell of hashed pairs below the least count holds no frequent pair, so few pairs need sorting
         cell = (seq[:-1] * 0x9E3779B1 + seq[1:]) & 0x3FFFFF
-        cells = np.bincount(cell)
-        bar = max(LEAST_PAIRS, int(cells.max()) // 32)
-        some = np.flatnonzero(cells[cell] >= bar)
-        _, places, counts = np.unique(seq[some] << 32 | seq[some + 1], return_inverse=True, return_counts=True)
-        hits = some[counts[places] >= bar]
+        some = np.flatnonzero(np.bincount(cell)[cell] >= LEAST_PAIRS)
+        pairs, places, counts = np.unique(seq[some] << 32 | seq[some + 1], return_inverse=True, return_counts=True)
+        often = counts[places] >= LEAST_PAIRS
+        hits = some[often]
         if not len(hits):
             break
-        # of hits in a row, every second one stands
-        first = np.r_[True, np.diff(hits) > 1]
+        # ranks by count, in powers of two, then by hash
+        rank = np.empty(len(pairs), np.int64)
+        rank[np.lexsort((pairs * 0x9E3779B97F4A7C1 & 0xFFFFFFFFFFFF, np.log2(counts).astype(int)))] = np.arange(len(pairs))
+        rank = rank[places[often]]
+        # of equal hits in a row, every second one stands
+        first = np.r_[True, (np.diff(hits) > 1) | (np.diff(rank) != 0)]
         run = np.arange(len(hits)) - np.flatnonzero(first)[np.cumsum(first) - 1]
-        hits = hits[run % 2 == 0]
+        hits, rank = hits[run % 2 == 0], rank[run % 2 == 0]
+        beside = np.diff(hits) == 1
+        hits = hits[~(np.r_[beside & (rank[1:] > rank[:-1]), False] | np.r_[False, beside & (rank[:-1] > rank[1:])])]
         used, symbol = np.unique(seq[hits] << 32 | seq[hits + 1], return_inverse=True)
         rules.append(used)
         seq[hits] = first_rule + n_rules + symbol
