@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsift.llm import (decontaminate, katz, mixing, neardup, pages, pii, quality, sharding, tokens, toxicity)
+from textsift.llm import (decontaminate, katz, lines, mixing, neardup, pages, pii, quality, sharding, tokens,
+                          toxicity)
 from textsift.llm.tables import read
 
 #: Bytes of text that a shard holds at most.
@@ -81,3 +82,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held = held_out(F.col("doc_id"), 7, 2)
     return (katz.score(read(spark, tables_dir, "documents"), ~held)
             .select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop lines that ten documents or more share, and digest what stays of every document."""
+    return (lines.drop_common_lines(read(spark, tables_dir, "documents"), least_docs=10)
+            .select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")))
