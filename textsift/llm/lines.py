@@ -58,7 +58,8 @@ def drop_common_lines(docs: DataFrame, least_docs: int = 10, least_chars: int =
                    .groupBy("hash").count().filter(F.col("count") >= least_docs).select("hash"), "common-lines")
     gone = store(hashed.select("doc_id", "_key", F.posexplode("hashes").alias("pos", "hash")).join(common, "hash")
                  .groupBy("doc_id", "_key").agg(F.sort_array(F.collect_set("pos")).alias("gone")), "dropped-lines")
-    gone = gone.select(F.col("doc_id").alias("_id"), F.col("_key").alias("_of"), "gone")
+    # These grow with the documents, so they are merged with them at every size, never broadcast.
+    gone = gone.select(F.col("doc_id").alias("_id"), F.col("_key").alias("_of"), "gone").hint("merge")
     cut = (texts.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_of")), "left")
            .select("doc_id", F.split("text", "\n").alias("lines"), F.coalesce("gone", F.array()).alias("gone")))
     # What stays are the stretches between dropped positions.
