@@ -83,7 +83,7 @@ def test_manifest_proofs_match_a_plain_tree(spark, sizes):
         for d, steps in zip(of[s], trees[s][1]):
             r = got[d[0]]
             assert (r.subroot, r.root, r.folded) == (trees[s][0], root, root) and r.gone == "gone"
-            assert [tuple(x) for x in r.steps] == steps + more
+            assert [(x.left.hex(), x.right.hex()) for x in r.steps] == steps + more
 
 
 def test_manifest_of_nothing_and_of_repeated_rows(spark):

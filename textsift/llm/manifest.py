@@ -16,7 +16,7 @@ from textsift.llm.tables import store
 
 FAN_OUT = 16
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
-_STEPS = "array<struct<left:string,right:string>>"
+_STEPS = "array<struct<left:binary,right:binary>>"
 
 
 def leaf_digest(*values: F.Column | str) -> F.Column:
@@ -28,14 +28,19 @@ def leaf_digest(*values: F.Column | str) -> F.Column:
     return F.sha2(F.concat(*map(written, values or FIELDS)), 256)
 
 
+def _hex(digests: F.Column) -> F.Column:
+    """Digests as text, the form in which they are hashed; they are kept as bytes, at half the size."""
+    return F.lower(F.hex(digests))
+
+
 def fold(leaf: F.Column, steps: F.Column) -> F.Column:
     """The root that a leaf and the steps of a proof lead to."""
-    return F.aggregate(steps, leaf, lambda at, s: F.sha2(F.concat(s.left, at, s.right), 256))
+    return F.aggregate(steps, leaf, lambda at, s: F.sha2(F.concat(_hex(s.left), at, _hex(s.right)), 256))
 
 
 def proof_digest(steps: F.Column) -> F.Column:
     """SHA-256 of all digests of a proof, in order."""
-    return F.sha2(F.array_join(F.transform(steps, lambda s: F.concat(s.left, s.right)), ""), 256)
+    return F.sha2(F.array_join(F.transform(steps, lambda s: F.concat(_hex(s.left), _hex(s.right))), ""), 256)
 
 
 def _numbered(rows: DataFrame, group: list[str], order: list[str], job: str) -> DataFrame:
@@ -74,7 +79,7 @@ def _grow(nodes: DataFrame, level: int) -> tuple[list[DataFrame], DataFrame, int
                  .agg(F.sort_array(F.collect_list(F.struct("at", "digest", "node"))).alias("children"))
                  .select("tree", F.col("up").alias("at"), F.ceil(F.col("n") / FAN_OUT).alias("n"),
                          F.col("children.digest").alias("digests"), F.col("children.node").alias("children")))
-        grown = store(grown.withColumn("digest", F.sha2(F.array_join("digests", ""), 256))
+        grown = store(grown.withColumn("digest", F.unhex(F.sha2(F.array_join(F.transform("digests", _hex), ""), 256)))
                       .withColumn("node", _node("tree", F.lit(level), "at")), f"manifest-level-{level}")
         parents.append(grown)
         nodes = grown.drop("digests", "children")
@@ -90,8 +95,9 @@ def _node(tree, level, at) -> F.Column:
 
 def _step(at: F.Column, digests: str) -> F.Column:
     """The digests left and right of place ``at`` among those of a parent's children."""
-    return F.struct(F.array_join(F.slice(digests, F.lit(1), at), "").alias("left"),
-                    F.array_join(F.slice(digests, at + 2, F.lit(FAN_OUT)), "").alias("right"))
+    joined = lambda some: F.unhex(F.array_join(F.transform(some, F.hex), ""))
+    return F.struct(joined(F.slice(digests, F.lit(1), at)).alias("left"),
+                    joined(F.slice(digests, at + 2, F.lit(FAN_OUT))).alias("right"))
 
 
 def _paths(parents: DataFrame, levels: int) -> DataFrame:
@@ -113,16 +119,18 @@ def _paths(parents: DataFrame, levels: int) -> DataFrame:
 def prove(leaves: DataFrame) -> DataFrame:
     """The rows of ``leaves`` with the top digest of their source, the root, and their proof's ``steps``.
 
-    ``leaves`` has source, doc_id and leaf; other columns stay.  Leaves of a source ascend by doc_id, then by
+    ``leaves`` has source, doc_id and leaf; other columns stay.  A step holds the digests to the left and right
+    as bytes.  Leaves of a source ascend by doc_id, then by
     digest, so the order of the rows doesn't matter.  Null sources form a source, the first one.  A source's
     only leaf is its top, and a lone row is the root, with no steps.  An empty table gives an empty result.
     """
-    rows = leaves.select("source", "doc_id", "leaf", F.struct("*").alias("row"))
+    # stored first, because sorting reads the rows twice and the digests need the whole texts
+    rows = store(leaves.select("source", "doc_id", "leaf", F.struct("*").alias("row")), "manifest-digests")
     rows = _numbered(rows, ["source"], ["doc_id", "leaf"], "manifest-leaves")
     sources = _numbered(rows.select("source").distinct(), [], ["source"], "manifest-sources").select(
         F.col("source").alias("of"), F.col("at").alias("tree"), F.col("n").alias("n_trees"))
     rows = rows.join(sources, F.col("source").eqNullSafe(F.col("of"))).select(
-        "tree", "n_trees", "at", "n", F.col("leaf").alias("digest"), _node("tree", F.lit(0), "at").alias("node"), "row")
+        "tree", "n_trees", "at", "n", F.unhex("leaf").alias("digest"), _node("tree", F.lit(0), "at").alias("node"), "row")
     rows = store(rows, "manifest-rows")
 
     parents, tops, level = _grow(rows.drop("row", "n_trees"), 0)
@@ -131,8 +139,8 @@ def prove(leaves: DataFrame) -> DataFrame:
         F.lit(-1).cast("long").alias("tree"), F.col("tree").alias("at"), F.col("n_trees").alias("n"), "digest", "node")
     more, root, level = _grow(trees, level)
     found = root.first()
-    rows = (rows.join(tops.select("tree", F.col("digest").alias("subroot")), "tree")
-            .withColumn("root", F.lit(found["digest"] if found else None).cast("string")))
+    rows = (rows.join(tops.select("tree", _hex(F.col("digest")).alias("subroot")), "tree")
+            .withColumn("root", F.lit(found["digest"].hex() if found else None).cast("string")))
     parents += more
     if not parents:
         return rows.select("row.*", "subroot", "root", F.array().cast(_STEPS).alias("steps"))
@@ -140,12 +148,11 @@ def prove(leaves: DataFrame) -> DataFrame:
     for p in parents[1:]:
         inner = inner.unionByName(p)
     # A row's proof starts beside its parent's other children; a source's only row has its source's proof.
-    above = (inner.filter("node.level = 1 and tree >= 0").select("node", "digests")
-             .join(_paths(inner, level).filter("node.level <= 1"), "node", "full_outer")
-             .select(F.col("node").alias("start"), "digests", F.coalesce("steps", F.array().cast(_STEPS)).alias("steps")))
+    beside = inner.filter("node.level = 1 and tree >= 0").select(F.col("node").alias("start"), "digests")
+    above = _paths(inner, level).filter("node.level <= 1").select(F.col("node").alias("start"), "steps")
     start = F.when(F.col("n") > 1, _node("tree", F.lit(1), F.floor(F.col("at") / FAN_OUT))).otherwise(F.col("node"))
     own = F.when(F.col("digests").isNotNull(), F.array(_step((F.col("at") % FAN_OUT).cast("int"), "digests")))
-    return (rows.withColumn("start", start).join(above, "start", "left")
+    return (rows.withColumn("start", start).join(beside, "start", "left").join(above, "start", "left")
             .select("row.*", "subroot", "root",
                     F.concat(F.coalesce(own, F.array().cast(_STEPS)),
                              F.coalesce("steps", F.array().cast(_STEPS))).alias("steps")))
