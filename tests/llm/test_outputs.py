@@ -6,6 +6,7 @@ All texts and pages are made up for the tests.
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -138,6 +139,23 @@ def test_nested_articles_are_whole(body):
     assert text.split("\n\n") == ["Head", *[LONG.strip()] * body.count(LONG[:-1]), SHORT]
 
 
+@pytest.mark.parametrize("around", ["<form action=/>{}</form>", "<div class=content-sidebar-wrap>{}<div class=sidebar>Ads</div></div>",
+                                    "<div class='page has-sidebar'>{}</div>"])
+def test_wrappers_named_like_furniture_keep_the_article(around):
+    story = f"<div class=post><h1>Head</h1><p>{LONG}</div><div class=comments><p>{LONG * 3}</div>"
+    assert pages.main_text(f"<body>{around.format(story)}<div class=menu>Menu</div>", None).split("\n\n") == ["Head", LONG.strip()]
+
+
+@pytest.mark.parametrize("piece", ["<div><p>text", "<!", "</p></b>", "<div class=menu>x", "<a \"", "<script "])
+def test_broken_markup_takes_time_in_proportion(piece):
+    def seconds(n):
+        started = time.process_time()
+        pages.main_text(piece * n, "html>body>div")
+        return time.process_time() - started
+
+    assert min(seconds(40_000) for _ in range(2)) < 8 * max(0.02, min(seconds(10_000) for _ in range(3)))
+
+
 def plain_discounts(counts):
     n = Counter(counts.values())
     top = 6 * n[6] / n[1]

@@ -8,6 +8,7 @@ by its host's winning path.  A page without that path uses its own best containe
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -25,13 +26,15 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
                    "pre section summary table tbody td tfoot th thead tr ul".split())
 CONTAINERS = frozenset("article blockquote body center dd div main section table tbody td tr".split())
 #: Elements that never hold the article's text.
-CHROME = frozenset("aside button dialog footer form head iframe menu nav select title".split())
+CHROME = frozenset("aside button dialog footer head iframe menu nav select title".split())
 #: Class and id words of page furniture.
 FURNITURE = frozenset("ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
                       "consent cookie cookies disclaimer discussion disqus footer gdpr login masthead menu modal nav "
                       "navbar navigation newsletter notice notices notification pagination popup promo promoted "
                       "promotion related replies respond search share sharing sidebar signup social sponsor "
                       "sponsored subscribe toolbar topbar widget".split())
+#: Those of readers' comments, which may be longer than the article.
+COMMENTS = frozenset("comment comments discussion disqus replies respond".split())
 #: An opening tag here ends an open element of the same group, as browsers do.
 IMPLIED_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                "th": {"td", "th"}, "option": {"option"}}
@@ -43,44 +46,69 @@ _ATTRIBUTES = r"""(?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+"""
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|svg|iframe|title)\b" + _ATTRIBUTES + r">.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)(" + _ATTRIBUTES + r")>|<[!?][^>]*>", re.S | re.I)
+    r"|<(/?)([a-z][a-z0-9:-]*)(" + _ATTRIBUTES + r")>|<[!?][^>]*(?:>|\Z)", re.S | re.I)
 _PAIRS = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _SPACE = re.compile(r"\s+")
 
 
 class Block(NamedTuple):
-    """A paragraph: its text, how much of it is link text, its element, and the containers around it, outermost first."""
+    """A paragraph: its text, how much of it is link text, its element, and the innermost part of the page around it."""
 
     text: str
     linked: int
     tag: str
-    path: tuple[int, ...]
+    part: int
 
+    @property
+    def prose(self) -> int:
+        return max(0, len(self.text) - 2 * self.linked)
 
-def _furniture(names: str) -> bool:
-    return not FURNITURE.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower()))
 
+class Part(NamedTuple):
+    """An element that holds others: its generalised name, the part around it, and whether it looks like furniture.
 
-def page_blocks(html: str | None) -> tuple[list[Block], list[str]]:
-    """The page's paragraphs outside its furniture, and the generalised path of every container."""
+    Elements that can't be an article's container have no name.  A part comes after the one around it.
+    """
+
+    name: str
+    around: int
+    looks: frozenset[str]
+
+
+def _words(names: str) -> frozenset[str]:
+    return frozenset(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower()))
+
+
+def _sums(blocks: list[Block], parts: list[Part]) -> list[int]:
+    """Prose inside every part."""
+    held = [0] * len(parts)
+    for b in blocks:
+        held[b.part] += b.prose
+    for i in range(len(parts) - 1, 0, -1):
+        held[parts[i].around] += held[i]
+    return held
+
+
+def page_blocks(html: str | None) -> tuple[list[Block], list[Part]]:
+    """The page's paragraphs outside its furniture, and its parts."""
     html = html or ""
-    paths, blocks = ["html"], []
-    stack = [("html", 0, False)]  # tag, its container, whether it lies in furniture
-    parts, linked, links = [], 0, 0
+    parts, blocks = [Part("html", 0, frozenset())], []
+    stack = [("html", 0, False, False)]  # tag, its part, whether it is hidden, whether an article is around it
+    opened = Counter()
+    pieces, linked, links = [], 0, 0
 
     def end_block() -> None:
         nonlocal linked
-        text = _SPACE.sub(" ", unescape("".join(parts))).strip()
+        text = _SPACE.sub(" ", unescape("".join(pieces))).strip()
         if text and not stack[-1][2]:
-            inside = dict.fromkeys(c for _, c, _ in stack)
-            blocks.append(Block(text, min(linked, len(text)), stack[-1][0], tuple(inside)))
-        parts.clear()
+            blocks.append(Block(text, min(linked, len(text)), stack[-1][0], stack[-1][1]))
+        pieces.clear()
         linked = 0
 
     at = 0
     for m in _MARKUP.finditer(html):
         if m.start() > at and not stack[-1][2]:
-            parts.append(html[at:m.start()])
+            pieces.append(html[at:m.start()])
             linked += (m.start() - at) * (links > 0)
         at = m.end()
         tag = (m[3] or "").lower()
@@ -89,37 +117,58 @@ def page_blocks(html: str | None) -> tuple[list[Block], list[str]]:
         if tag in BLOCKS:
             end_block()
         elif tag == "br":
-            parts.append(" ")
+            pieces.append(" ")
         if tag == "a":
             links = 0 if m[2] else 1
         if m[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth:
-                del stack[depth:]
+            while opened[tag]:
+                last = stack.pop()[0]
+                opened[last] -= 1
+                if last == tag:
+                    break
         elif tag in BLOCKS or tag in CHROME:
             if tag in VOID:
                 continue
-            ends = IMPLIED_END.get(tag)
-            if ends and stack[-1][0] in ends:
-                stack.pop()
-            elif stack[-1][0] == "p":
-                stack.pop()
+            if stack[-1][0] in IMPLIED_END.get(tag, ()) or stack[-1][0] == "p":
+                opened[stack.pop()[0]] -= 1
+            _, part, hidden, in_article = stack[-1]
             names = {k.lower(): a or b or c for k, a, b, c in _PAIRS.findall(m[4])} if m[4] else {}
-            kind = names.get("class", "") or names.get("id", "")
-            inside_article = any(t in ("article", "main") for t, _, _ in stack)
-            hidden = (stack[-1][2] or tag in CHROME or tag == "header" and not inside_article or "hidden" in names
-                      or tag not in ("html", "body", "article", "main")
-                      and _furniture(" ".join(names.get(k, "") for k in ("class", "id", "role"))))
-            container = stack[-1][1]
-            if tag in CONTAINERS:
-                general = re.sub(r"[0-9]+", "#", ".".join([tag, *sorted(kind.lower().split())]))
-                paths.append(f"{paths[container]}>{general}")
-                container = len(paths) - 1
-            stack.append((tag, container, hidden))
+            content = tag in ("html", "body", "article", "main")
+            hidden = (hidden or tag in CHROME or tag == "header" and not in_article or "hidden" in names
+                      or not content and not FURNITURE.isdisjoint(_words(names.get("role", ""))))
+            looks = frozenset() if content else FURNITURE & _words(f"{names.get('class', '')} {names.get('id', '')}")
+            if tag == "form":
+                looks |= {tag}
+            if tag in CONTAINERS or looks:
+                kind = names.get("class", "") or names.get("id", "")
+                name = re.sub(r"[0-9]+", "#", ".".join([tag, *sorted(kind.lower().split())]))
+                parts.append(Part(name if tag in CONTAINERS else "", part, looks))
+                part = len(parts) - 1
+            stack.append((tag, part, hidden, in_article or tag in ("article", "main")))
+            opened[tag] += 1
     if not stack[-1][2]:
-        parts.append(html[at:])
+        pieces.append(html[at:])
     end_block()
-    return blocks, paths
+    return _without_furniture(blocks, parts), parts
+
+
+def _without_furniture(blocks: list[Block], parts: list[Part]) -> list[Block]:
+    """The blocks outside parts that look like furniture.
+
+    Such a part is none if it holds most of the page's prose and no article or main stands outside it.
+    """
+    def outside(is_furniture) -> list[Block]:
+        inside = [False]
+        for i, p in enumerate(parts[1:], 1):
+            inside.append(inside[p.around] or is_furniture(i, p))
+        return [b for b in blocks if not inside[b.part]]
+
+    blocks = outside(lambda i, p: not COMMENTS.isdisjoint(p.looks))
+    held, articles = _sums(blocks, parts), [p.name.split(".")[0] in ("article", "main") for p in parts]
+    for i in range(len(parts) - 1, 0, -1):
+        articles[parts[i].around] += articles[i]
+    return outside(lambda i, p: bool(p.looks) and (
+        not held[i] or 2 * held[i] < held[0] or articles[i] < articles[0]))
 
 
 def best_path(html: str | None) -> tuple[str | None, float]:
@@ -129,41 +178,52 @@ def best_path(html: str | None) -> tuple[str | None, float]:
     the core.  An ``article`` or ``main`` around the core is taken whole.  Otherwise containers further
     out count if they add a headline that the core lacks, or, below ``body``, paragraphs of their own.
     """
-    blocks, paths = page_blocks(html)
-    prose = [max(0, len(b.text) - 2 * b.linked) for b in blocks]
-    held = [0] * len(paths)
-    for b, n in zip(blocks, prose):
-        for c in b.path:
-            held[c] += n
+    blocks, parts = page_blocks(html)
+    held = _sums(blocks, parts)
     if not held[0]:
         return None, 0.0
-    core = max(c for c, n in enumerate(held) if n >= NEARLY_ALL * held[0])
-    around = next(b.path[:b.path.index(core) + 1] for b in blocks if core in b.path)
-    tags = {c: paths[c].removeprefix(f"{paths[up]}>").split(".")[0] for up, c in zip(around, around[1:])}
-    marked = [c for kind in ("article", "main") for c in around if tags.get(c) == kind]
-    at = around.index(marked[0] if marked else core)
-    # how many of the containers around the core a block shares
-    shared = [sum(x == y for x, y in zip(b.path, around)) for b in blocks]
+    core = max(i for i, n in enumerate(held) if n >= NEARLY_ALL * held[0] and parts[i].name)
+    around = [core]
+    while around[-1]:
+        around.append(parts[around[-1]].around)
+    around = [i for i in reversed(around) if parts[i].name]
+    tags = [parts[i].name.split(".")[0] for i in around]
+    marked = [i for kind in ("article", "main") for i, tag in enumerate(tags) if tag == kind]
+    at = marked[0] if marked else len(around) - 1
+    # how many of the containers around the core each part shares, and which of them is its innermost container
+    depth, shared, inner = {part: i for i, part in enumerate(around, 1)}, [1], [0]
+    for i, p in enumerate(parts[1:], 1):
+        shared.append(depth.get(i, shared[p.around]))
+        inner.append(i if p.name else inner[p.around])
+    # for each container around the core: the first block, the first headline, whether it has paragraphs of its own
+    never = len(blocks)
+    first, headline, own = [never] * len(around), [never] * len(around), [False] * len(around)
+    for k, b in enumerate(blocks):
+        i = shared[b.part] - 1
+        direct = inner[b.part] == around[i]
+        first[i] = min(first[i], k)
+        if b.tag in HEADLINES and (direct or tags[i] not in ("html", "body")):
+            headline[i] = min(headline[i], k)
+        own[i] |= direct and b.tag == "p" and b.prose > 0 and tags[i] not in ("html", "body")
+    start, titled, below = min(first[at:]), min(headline[at:]) < never, at
     for i in reversed(range(at)):
-        top = tags.get(around[i], "html") in ("html", "body")
-        before = next(k for k, n in enumerate(shared) if n > at)
-        headline = (not any(b.tag in HEADLINES for b, n in zip(blocks, shared) if n > at)
-                    and any(b.tag in HEADLINES and n > i and (not top or len(b.path) == i + 1)
-                            for b, n in zip(blocks[:before], shared)))
-        own = not marked and not top and any(
-            n and b.tag == "p" and k == len(b.path) == i + 1 for b, n, k in zip(blocks, prose, shared))
-        if headline or own:
-            at = i
-    core = around[at]
-    return paths[core], held[core] / held[0]
+        if not titled and headline[i] < start or own[i] and not marked:
+            start, titled, below = min(first[i:below] + [start]), titled or min(headline[i:below]) < never, i
+    at = below
+    return ">".join(parts[i].name for i in around[:at + 1]), held[around[at]] / held[0]
 
 
 def main_text(html: str | None, host_path: str | None) -> str:
     """The blocks inside ``host_path``, or inside the page's own best container, two line breaks apart."""
-    blocks, paths = page_blocks(html)
+    blocks, parts = page_blocks(html)
     for path in (host_path, None):
-        path = path or best_path(html)[0]
-        inside = [b.text for b in blocks if any(paths[c] == path for c in b.path)]
+        names = (path or best_path(html)[0] or "").split(">")
+        # how many names of the path lead to each part; -1 where it left the path
+        led = [1 if names[0] == "html" else -1]
+        for p in parts[1:]:
+            n = led[p.around]
+            led.append(n if n in (-1, len(names)) or not p.name else n + 1 if names[n] == p.name else -1)
+        inside = [b.text for b in blocks if led[b.part] == len(names)]
         if inside:
             return "\n\n".join(inside)
     return "\n\n".join(b.text for b in blocks)
