@@ -51,6 +51,27 @@ def test_outliers_of_a_group_are_rejected(spark):
     assert quality.judge(frame(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n", [20, 199, 200])
+def test_a_source_is_judged_by_its_own_documents(spark, n):
+    rng = random.Random(2)
+    rows = [(i, " ".join(words(rng, 100)), "en", "prose", "") for i in range(400)]
+    rows += [(1000 + i, " ".join(w + "{$x|&y}" for w in words(rng, 100)), "en", "code", "") for i in range(n)]
+    odd = (5000, " ".join(words(rng, 100)) + " <$$$>" * 60, "en", "prose", "")
+    kept = {r.doc_id for r in quality.judge(spark.createDataFrame([*rows, odd], DOCS)).collect() if r.kept}
+    assert kept == {r[0] for r in rows}
+
+
+def test_distinct_windows_of_a_long_text_do_not_repeat(spark):
+    text = " ".join(f"{i * 2654435761 % 2 ** 32:x}" for i in range(1_000_000))
+    row = quality.text_measures(frame(spark, [text])).first()
+    assert (row.n_words, row.n_repeat_words) == (1_000_000, 0)
+
+
+def test_long_runs_of_digits_are_no_address_parts():
+    assert [s[:3] for s in pii.find_spans("0" * 5000 + ".0.0.1")] == [("ip", 0, 5006)]
+    assert pii.find_spans("9" * 5000 + ".0.0.1") == pii.find_spans("1.2.3." + "7" * 5000) == []
+
+
 def test_personal_data_spans():
     text = "mail a.b@x.example.com_c@y.org, call +1 (415) 555-2671; 10.0.0.256 10.0.0.7 card 4111 1111 1111 1111 x"
     found = [(s.kind, text[s.start:s.end]) for s in pii.find_spans(text)]

@@ -106,7 +106,7 @@ def find_spans(text: str | None, least_score: float = 0.55) -> list[Span]:
         return []
     found = [("email", a, b, False) for a, b in _emails(text)]
     found += [("ip", m.start(), m.end(), False) for m in _IP.finditer(text)
-              if m[1] and all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+              if m[1] and all(len(p) < 4 and int(p or 0) < 256 for p in re.split(r"\.0*", "." + m[0])[1:])]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 13 <= len(digits) <= 19 and luhn(digits):

@@ -2,8 +2,7 @@
 
 Every document gets a handful of text measures.  Mergeable quantile sketches summarise each measure
 per language and source; a document is rejected where a measure lies far outside the middle half of
-its own group.  Groups with few documents use the sketch of their language, or of the whole corpus,
-which are merged from the groups' sketches without another pass over the text.
+its own group.  The fewer documents a group has, the wider its bounds, as its quartiles are less certain.
 """
 
 from __future__ import annotations
@@ -30,24 +29,20 @@ def text_measures(docs: DataFrame) -> DataFrame:
     rates of ``MEASURES``.  A null or empty text has no words: its counts are zero, its rates null.
     Other columns of ``docs`` are ignored, whatever their names; repeated rows stay.
 
-    Three-word windows are compared by a sorted array of longs that hold a window's hash above its
-    position.  Two different windows of one text pass for equal with a chance below 1 in 10 million.
+    Three-word windows are compared by their 64-bit hashes.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     words = (docs.select("doc_id", "lang", "source", text.alias("text"))
              .withColumn("words", F.array_remove(F.split("text", GAP), ""))
-             .withColumn("n_words", F.size("words").cast("long"))
-             .withColumn("bits", F.length(F.bin("n_words"))))
+             .withColumn("n_words", F.size("words").cast("long")))
     windows = words.withColumn("windows", F.expr("""
         sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)), (w, i) ->
-            shiftleft(xxhash64(w, get(words, i + 1), get(words, i + 2)), bits) | i))"""))
+            named_struct('h', xxhash64(w, get(words, i + 1), get(words, i + 2)), 'at', i)))"""))
     repeated = windows.withColumn("repeated", F.expr("""
         sort_array(transform(filter(windows, (x, i) ->
-            shiftrightunsigned(x ^ coalesce(get(windows, i - 1), ~x), bits) = 0
-            or shiftrightunsigned(x ^ coalesce(get(windows, i + 1), ~x), bits) = 0),
-            x -> x & (shiftleft(1L, bits) - 1)))"""))
+            x.h <=> get(windows, i - 1).h or x.h <=> get(windows, i + 1).h), x -> x.at))"""))
     covered = F.expr("""
-        aggregate(repeated, named_struct('end', 0L, 'n', 0L),
+        aggregate(repeated, named_struct('end', 0, 'n', 0L),
             (a, at) -> named_struct('end', at + 3, 'n', a.n + at + 3 - greatest(a.end, at)), a -> a.n)""")
     lines = repeated.withColumn(
         "lines", F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
@@ -70,38 +65,26 @@ def text_measures(docs: DataFrame) -> DataFrame:
         per("word_chars", "n_words").alias("word_length"))
 
 
-def group_fences(measures: DataFrame, least_rows: int = 200, reach: float = 3.0,
-                 sketch_k: int = 1600) -> DataFrame:
+def group_fences(measures: DataFrame, reach: float = 3.0, sketch_k: int = 1600) -> DataFrame:
     """Lower and upper bounds of every measure per (lang, source), from quantile sketches.
 
     A bound lies ``reach`` interquartile distances outside the quartiles, so it moves with the group
-    and rejects nothing where all documents are alike.  Groups below ``least_rows`` documents take
-    the bounds of their language, languages below it those of the corpus.
+    and rejects nothing where all documents are alike.  It is wider by three standard errors of the
+    quartiles and their distance, each about that distance over the root of the group's documents.
     """
     sketches = store(measures.groupBy("lang", "source").agg(
         F.count("*").alias("n"),
         *[F.kll_sketch_agg_double(m, F.lit(sketch_k)).alias(m) for m in MEASURES]), "quality-sketches")
-
-    def quartiles(of, *keys):
-        at = lambda m, q: F.when(F.kll_sketch_get_n_double(m) > 0, F.kll_sketch_get_quantile_double(m, F.lit(q)))
-        return of.select(*keys, "n", *[F.array(at(m, 0.25), at(m, 0.75)).alias(m) for m in MEASURES])
-
-    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES]]
-    whole = quartiles(sketches.agg(*merged)).first()
-    langs = store(quartiles(sketches.groupBy("lang").agg(*merged), "lang"), "quality-languages").select(
-        F.col("lang").alias("of_lang"), F.col("n").alias("lang_n"), *[F.col(m).alias(f"lang_{m}") for m in MEASURES])
-    joined = (store(quartiles(sketches, "lang", "source"), "quality-groups")
-              .join(langs, F.col("lang").eqNullSafe(F.col("of_lang"))))
+    wide = F.lit(reach) + 3 * (reach + 1) / F.sqrt("n")
     fences = []
     for m, (least, low_too) in MEASURES.items():
-        both = (F.when(F.col("n") >= least_rows, F.col(m))
-                .when(F.col("lang_n") >= least_rows, F.col(f"lang_{m}"))
-                .otherwise(F.array(*[F.lit(q).cast("double") for q in whole[m] or (None, None)])))
-        spread = F.greatest(both[1] - both[0], F.lit(least)) * reach
-        fences.append((both[1] + spread).alias(f"{m}_most"))
+        low, high = [F.when(F.col(f"{m}_n") > 0, F.kll_sketch_get_quantile_double(m, F.lit(q))) for q in (0.25, 0.75)]
+        spread = F.greatest(high - low, F.lit(least)) * wide
+        fences.append((high + spread).alias(f"{m}_most"))
         if low_too:
-            fences.append((both[0] - spread).alias(f"{m}_least"))
-    return joined.select("lang", "source", *fences)
+            fences.append((low - spread).alias(f"{m}_least"))
+    counted = sketches.select("*", *[F.kll_sketch_get_n_double(m).alias(f"{m}_n") for m in MEASURES])
+    return counted.select("lang", "source", *fences)
 
 
 def judge(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
