@@ -48,7 +48,7 @@ def test_knn_matches_brute_force(spark):
         [(i, int(ytr[i]), xtr[i].tolist()) for i in range(300)], "id long, label int, v array<double>"), "v")
     test = dense_to_sparse_columns(spark.createDataFrame(
         [(1000 + i, xte[i].tolist()) for i in range(40)], "id long, v array<double>"), "v")
-    got = {r["id"]: r["votes_1"] for r in knn_vote(train, test, 5, 4, block_rows=64).collect()}
+    got = {r["id"]: r["votes_1"] for r in knn_vote(train, test, 5, 4).collect()}
     for i in range(40):
         d = np.round(np.sqrt(((xtr - xte[i]) ** 2).sum(1)), 6)
         order = np.lexsort((np.arange(300), d))[:5]

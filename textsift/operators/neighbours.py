@@ -1,113 +1,224 @@
-"""Exact k-nearest-neighbour voting as a blocked distance join.
-
-MLlib has no k-NN classifier.  Test rows are split into ``b_test`` blocks and
-training rows into ``b_train`` blocks by a hash of the id; each (test block,
-training block) pair is one ``cogroup`` group of bounded size (at most
-``block_rows`` rows per side), where NumPy computes exact Euclidean distances
-and keeps only the k best candidates per test row.  A window over the
-candidates (k x b_train rows per test row) then picks the global k.  No task
-ever holds more than two blocks, and the training set is never collected.
-
-Distances are rounded to 6 decimals; equal distances are ordered by the lower
-training id.  ``votes_1`` counts class-1 neighbours; the prediction is 1 only
-when ``votes_1 > k / 2`` (a split vote goes to class 0); ``prob_1 = votes_1 / k``.
-Vectors arrive in sparse form (``indices``, ``values``) of a declared width.
+"""Exact nearest neighbours without comparing all pairs.
+
+MLlib has no such search.  Test rows are cut into blocks and training rows into parts; a group holds one of
+each and streams the part past the block, so no side is gathered.  Every few thousand training rows become an
+index, which each test row asks with the distance it has to beat:
+
+* Sparse vectors are indexed by term.  Terms that add little to the inner product can't bring a row close
+  enough by themselves, so only rows with one of the other terms are compared.  Rows that share no term are as
+  far as their lengths say; the shortest come first.
+* Dense vectors lie in cells around pivot vectors.  By the triangle inequality, a row is compared only if its
+  distance to its pivot is near that of the test row.
+
+Distances are Euclidean, rounded to 6 decimals; equal ones are ordered by the lower training id.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsift.session import ship_package
 
-CANDIDATE_SCHEMA = "test_id long, train_id long, train_label int, dist double"
-
-
-def _dense(indices, values, width: int) -> np.ndarray:
-    out = np.zeros((len(indices), width), dtype=np.float64)
-    for r, (ix, vs) in enumerate(zip(indices, values)):
-        if ix is not None and len(ix):
-            out[r, np.asarray(ix, dtype=np.int64)] = np.asarray(vs, dtype=np.float64)
+#: Test rows of a block, training rows of an index, and training rows of a part up to the most parts.
+BLOCK_ROWS, INDEX_ROWS, PART_ROWS, MOST_PARTS = 8_192, 4_096, 1_024, 64
+PIVOTS = 64
+#: Half a unit of the last decimal on either side: distances this close may be equal once rounded.
+ROUNDING = 1e-6
+
+
+class TermIndex:
+    """Sparse vectors by their terms; ``compared`` counts the rows whose distance was computed."""
+
+    def __init__(self, ids: np.ndarray, indices: list, values: list, width: int) -> None:
+        self.ids, self.compared = ids, 0
+        self.sizes = np.array([len(i) for i in indices])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.columns = np.concatenate([np.zeros(0, np.int64), *indices]).astype(np.int64)
+        self.values = np.concatenate([np.zeros(0), *values]).astype(float)
+        rows = np.repeat(np.arange(len(ids)), self.sizes)
+        self.squares = np.bincount(rows, self.values ** 2, len(ids))
+        self.query = np.zeros(width)
+
+        by_term = np.argsort(self.columns, kind="stable")
+        self.held_by = rows[by_term]
+        self.terms, first = np.unique(self.columns[by_term], return_index=True)
+        self.first = np.r_[first, len(rows)]
+        self.most = np.maximum.reduceat(self.values[by_term], first) if len(first) else np.zeros(0)
+        self.least = np.minimum.reduceat(self.values[by_term], first) if len(first) else np.zeros(0)
+        # Rows by length, then id.  Where products can't be negative, rows of one length tie at best.
+        self.by_length = np.lexsort((ids, np.round(self.squares, 12)))
+        lengths = np.round(self.squares, 12)[self.by_length]
+        starts = np.flatnonzero(np.r_[True, np.diff(lengths) > 0]) if len(ids) else np.zeros(0, int)
+        self.place = np.arange(len(ids)) - np.repeat(starts, np.diff(np.r_[starts, len(ids)]))
+
+    def search(self, indices: np.ndarray, values: np.ndarray, k: int, limit: float) -> tuple[np.ndarray, np.ndarray]:
+        """Rows that may be among the ``k`` nearest within ``limit``, and their distances."""
+        total = float(values @ values)
+        at = np.minimum(np.searchsorted(self.terms, indices), max(len(self.terms) - 1, 0))
+        known = self.terms[at] == indices if len(self.terms) else np.zeros(len(indices), bool)
+        at, weights = at[known], values[known]
+        adds = np.maximum(np.maximum(weights * self.most[at], weights * self.least[at]), 0)
+        order = np.argsort(adds)
+        # A row with none but the first ``few`` of these terms is further away than the limit.
+        spare = (total + self.squares.min() - limit ** 2) / 2 * (1 - 1e-9)
+        few = int(np.searchsorted(np.cumsum(adds[order]), spare)) if spare > 0 else 0
+        rows = np.zeros(len(self.ids), bool)
+        for t in at[order[few:]]:
+            rows[self.held_by[self.first[t]:self.first[t + 1]]] = True
+        if spare <= 0:
+            signed = (values < 0).any() or (self.least < 0).any()
+            rows[self.by_length if signed else self._shortest(total, k)] = True
+        rows = np.flatnonzero(rows)
+        rows = rows[np.abs(np.sqrt(self.squares[rows]) - np.sqrt(total)) <= limit]
+        self.compared += len(rows)
+
+        self.query[indices] = values
+        sizes = self.sizes[rows]
+        entries = np.repeat(self.starts[rows] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        products = np.bincount(np.repeat(np.arange(len(rows)), sizes),
+                               self.query[self.columns[entries]] * self.values[entries], len(rows))
+        self.query[indices] = 0
+        return rows, np.sqrt(np.maximum(total + self.squares[rows] - 2 * products, 0))
+
+    def _shortest(self, total: float, k: int) -> np.ndarray:
+        """The rows that come first if no term is shared."""
+        first = self.by_length[self.place < k]
+        distances = np.sqrt(total + self.squares[first])
+        return first[distances <= distances[min(k, len(first)) - 1] + ROUNDING]
+
+
+class CellIndex:
+    """Dense vectors in cells around pivots that are far from each other."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        self.ids, self.vectors, self.compared = ids, vectors, 0
+        self.to_pivot, self.cell = np.full(len(ids), np.inf), np.zeros(len(ids), int)
+        pivots = []
+        while len(pivots) < PIVOTS and self.to_pivot.max() > 0:
+            pivots.append(int(np.argmax(self.to_pivot)))
+            distances = self._distances(slice(None), vectors[pivots[-1]])
+            nearer = distances < self.to_pivot
+            self.to_pivot[nearer], self.cell[nearer] = distances[nearer], len(pivots) - 1
+        self.pivots = vectors[pivots]
+
+    def _distances(self, rows, vector: np.ndarray) -> np.ndarray:
+        return np.sqrt(((self.vectors[rows] - vector) ** 2).sum(1))
+
+    def search(self, vector: np.ndarray, k: int, limit: float) -> tuple[np.ndarray, np.ndarray]:
+        """Rows that may be among the ``k`` nearest within ``limit``, and their distances."""
+        to_pivots = np.sqrt(((self.pivots - vector) ** 2).sum(1))
+        near = np.flatnonzero(self.cell == np.argmin(to_pivots))
+        found = self._distances(near, vector)
+        if len(found) >= k:
+            limit = min(limit, np.partition(found, k - 1)[k - 1] + ROUNDING)
+        more = np.abs(to_pivots[self.cell] - self.to_pivot) <= limit * (1 + 1e-9) + 1e-9
+        more[near] = False
+        more = np.flatnonzero(more)
+        self.compared += len(near) + len(more)
+        return np.r_[near, more], np.r_[found, self._distances(more, vector)]
+
+
+def make_index(ids: np.ndarray, indices: list, values: list, width: int) -> TermIndex | CellIndex:
+    """An index of terms, or of cells where most values are given."""
+    if 2 * sum(map(len, indices)) <= len(ids) * width:
+        return TermIndex(ids, indices, values, width)
+    return CellIndex(ids, np.stack([dense(i, v, width) for i, v in zip(indices, values)]))
+
+
+def dense(indices: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
+    out = np.zeros(width)
+    out[np.asarray(indices, np.int64)] = values
     return out
 
 
-def _block_candidates(k: int, width: int):
-    def run(test: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
-        if test.empty or train.empty:
-            return pd.DataFrame({"test_id": pd.Series([], dtype="int64"),
-                                 "train_id": pd.Series([], dtype="int64"),
-                                 "train_label": pd.Series([], dtype="int32"),
-                                 "dist": pd.Series([], dtype="float64")})
-        a = _dense(test["indices"], test["values"], width)
-        b = _dense(train["indices"], train["values"], width)
-        train_ids = train["id"].to_numpy(dtype=np.int64)
-        train_labels = train["label"].to_numpy(dtype=np.int32)
-        keep = min(k, len(train))
-        out_test, out_train, out_label, out_dist = [], [], [], []
-        for r in range(len(a)):
-            d = np.round(np.sqrt(((b - a[r]) ** 2).sum(axis=1)), 6)
-            order = np.lexsort((train_ids, d))[:keep]
-            out_test.append(np.full(keep, test["id"].iat[r], dtype=np.int64))
-            out_train.append(train_ids[order])
-            out_label.append(train_labels[order])
-            out_dist.append(d[order])
-        return pd.DataFrame({"test_id": np.concatenate(out_test), "train_id": np.concatenate(out_train),
-                             "train_label": np.concatenate(out_label), "dist": np.concatenate(out_dist)})
-    return run
-
-
-def knn_vote(train: DataFrame, test: DataFrame, k: int, width: int,
-             block_rows: int = 256) -> DataFrame:
-    """``(id, votes_1, prob_1, prediction)`` for every test row.
-
-    ``train`` has ``id, label, indices, values``; ``test`` has ``id, indices, values``.
+def nearest(train: DataFrame, test: DataFrame, k: int, width: int) -> DataFrame:
+    """id and ``neighbours`` of every test row: an array of up to ``k`` (distance, id, label), nearest first.
+
+    ``train`` has ``id, label, indices, values``; ``test`` has ``id, indices, values``.  ``indices`` ascend
+    below ``width``; absent ones are 0.  Without training rows, no test row is returned.
     """
     ship_package(train.sparkSession)
-    n_train = train.count()
-    n_test = test.count()
-    b_train = max(1, math.ceil(n_train / block_rows))
-    b_test = max(1, math.ceil(n_test / block_rows))
-    # Fresh aliases on both sides: train and test often come from one table.
-    tr = (train.select(F.col("id").alias("id"), F.col("label").cast("int").alias("label"),
-                       F.col("indices").alias("indices"), F.col("values").alias("values"))
-          .withColumn("rb", F.pmod(F.xxhash64("id"), F.lit(b_train)).cast("int"))
-          .withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(b_test - 1)))))
-    te = (test.select(F.col("id").alias("id"), F.col("indices").alias("indices"),
-                      F.col("values").alias("values"))
-          .withColumn("tb", F.pmod(F.xxhash64("id"), F.lit(b_test)).cast("int"))
-          .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(b_train - 1)))))
-    # One partition per block pair: the distance work is CPU-heavy and
-    # byte-light, so the pairs are spread explicitly rather than left to
-    # adaptive coalescing.
-    parts = min(b_test * b_train, max(8, train.sparkSession.sparkContext.defaultParallelism * 8))
-    te = te.repartition(parts, "tb", "rb")
-    tr = tr.repartition(parts, "tb", "rb")
-    cand = (te.groupBy("tb", "rb").cogroup(tr.groupBy("tb", "rb"))
-              .applyInPandas(_block_candidates(k, width), CANDIDATE_SCHEMA))
-    rank = F.row_number().over(Window.partitionBy("test_id").orderBy("dist", "train_id"))
-    top = cand.withColumn("_r", rank).where(F.col("_r") <= k)
-    votes = top.groupBy("test_id").agg(F.sum("train_label").cast("int").alias("votes_1"))
-    return votes.select(
-        F.col("test_id").alias("id"), "votes_1",
-        (F.col("votes_1") / F.lit(float(k))).alias("prob_1"),
-        (F.col("votes_1") > F.lit(k / 2.0)).cast("int").alias("prediction"))
+    parts = min(MOST_PARTS, train.count() // PART_ROWS + 1)
+    blocks = test.count() // BLOCK_ROWS + 1
+    place = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    vector = [F.col("indices").cast("array<int>").alias("indices"), F.col("values").cast("array<double>").alias("values")]
+    asked = test.select(place(blocks).alias("block"), every(parts).alias("part"), F.lit(False).alias("is_train"),
+                        F.col("id").alias("id"), F.lit(0).alias("label"), *vector)
+    held = train.select(every(blocks).alias("block"), place(parts).alias("part"), F.lit(True).alias("is_train"),
+                        F.col("id").alias("id"), F.col("label").cast("int").alias("label"), *vector)
+    # A fixed number of partitions: the work is heavy on few bytes, which adaptive execution would merge.
+    stream = (asked.unionByName(held).repartition(blocks * parts, "block", "part")
+              .sortWithinPartitions("block", "part", "is_train"))
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group, asked, waiting, n_waiting = None, [], [], 0
+
+        def ask() -> None:
+            nonlocal waiting, n_waiting
+            if waiting and asked:
+                rows = pd.concat(waiting)
+                ids, labels = rows["id"].to_numpy(), rows["label"].to_numpy()
+                index = make_index(ids, list(rows["indices"]), list(rows["values"]), width)
+                for _, indices, values, best in asked:
+                    limit = best[-1][0] + ROUNDING if len(best) == k else np.inf
+                    found, distances = (index.search(indices, values, k, limit) if isinstance(index, TermIndex)
+                                        else index.search(dense(indices, values, width), k, limit))
+                    distances = np.round(distances, 6)
+                    if len(found) > k:
+                        some = distances <= np.partition(distances, k - 1)[k - 1]
+                        found, distances = found[some], distances[some]
+                    first = np.lexsort((ids[found], distances))[:k]
+                    best += zip(distances[first].tolist(), ids[found[first]].tolist(), labels[found[first]].tolist())
+                    best.sort()
+                    del best[k:]
+            waiting, n_waiting = [], 0
+
+        def answers() -> pd.DataFrame:
+            return pd.DataFrame([(id_, *n) for id_, _, _, best in asked for n in best],
+                                columns=["test_id", "distance", "id", "label"])
+
+        for batch in batches:
+            for now, rows in batch.groupby(["block", "part"], sort=False):
+                if now != group:
+                    ask()
+                    yield answers()
+                    group, asked = now, []
+                new = rows[~rows["is_train"]]
+                asked += [(i, a, v, []) for i, a, v in zip(new["id"], new["indices"], new["values"])]
+                rows = rows.loc[rows["is_train"], ["id", "label", "indices", "values"]]
+                while len(rows):
+                    taken, rows = rows[:INDEX_ROWS - n_waiting], rows[INDEX_ROWS - n_waiting:]
+                    waiting.append(taken)
+                    n_waiting += len(taken)
+                    if n_waiting == INDEX_ROWS:
+                        ask()
+        ask()
+        yield answers()
+
+    found = stream.mapInPandas(search, "test_id long, distance double, id long, label int")
+    return found.groupBy(F.col("test_id").alias("id")).agg(
+        F.slice(F.sort_array(F.collect_list(F.struct("distance", "id", "label"))), 1, k).alias("neighbours"))
+
+
+def votes(neighbours: DataFrame, k: int) -> DataFrame:
+    """``(id, votes_1, prob_1, prediction)``: neighbours of class 1, their share, and 1 if they are more than half."""
+    counted = neighbours.select("id", F.size(F.filter("neighbours", lambda n: n.label == 1)).alias("votes_1"))
+    return counted.select("id", "votes_1", (F.col("votes_1") / F.lit(float(k))).alias("prob_1"),
+                          (F.col("votes_1") > F.lit(k / 2.0)).cast("int").alias("prediction"))
+
+
+def knn_vote(train: DataFrame, test: DataFrame, k: int, width: int) -> DataFrame:
+    """The vote of the ``k`` nearest training rows for every test row; a split vote goes to class 0."""
+    return votes(nearest(train, test, k, width), k)
 
 
 def dense_to_sparse_columns(df: DataFrame, array_col: str) -> DataFrame:
     """``indices``/``values`` columns from a dense array column (positions kept)."""
     return (df.withColumn("values", F.col(array_col).cast("array<double>"))
               .withColumn("indices", F.transform(F.col(array_col), lambda _v, i: i)))
-
-
-def long_to_sparse_columns(long_df: DataFrame, id_col: str, idx_col: str = "idx",
-                           value_col: str = "weight") -> DataFrame:
-    """``(id, indices, values)`` from long-form rows; one group per document."""
-    entries = F.array_sort(F.collect_list(F.struct(F.col(idx_col).alias("i"),
-                                                   F.col(value_col).cast("double").alias("v"))))
-    return (long_df.groupBy(id_col).agg(entries.alias("_e"))
-            .select(F.col(id_col), F.col("_e.i").alias("indices"), F.col("_e.v").alias("values")))
