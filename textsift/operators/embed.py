@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,17 +78,17 @@ class HashingSentenceEncoder:
         dim, hashes = self.dim, self.hashes
 
         def encode(texts: np.ndarray) -> np.ndarray:
-            out = np.zeros((len(texts), dim), dtype=np.float32)
-            for row, text in enumerate(texts):
-                for token in str(text).split():
-                    raw = token.encode("utf-8")
-                    for h in range(hashes):
-                        code = zlib.crc32(raw, h * 0x9E3779B1 & 0xFFFFFFFF)
-                        out[row, code % dim] += 1.0 if (code >> 16) & 1 else -1.0
-                norm = float(np.linalg.norm(out[row]))
-                if norm > 0:
-                    out[row] /= norm
-            return out
+            tokens = [str(text).split() for text in texts]
+            number: dict[str, int] = {}
+            ids = np.array([number.setdefault(t, len(number)) for row in tokens for t in row], dtype=np.int64)
+            codes = np.array([[zlib.crc32(raw, h * 0x9E3779B1 & 0xFFFFFFFF) for h in range(hashes)]
+                              for raw in (t.encode("utf-8") for t in number)], dtype=np.int64).reshape(-1, hashes)
+            rows = np.repeat(np.arange(len(texts)), [len(row) for row in tokens])
+            codes = codes[ids]
+            out = np.bincount((rows[:, None] * dim + codes % dim).ravel(), np.where(codes >> 16 & 1, 1.0, -1.0).ravel(),
+                              len(texts) * dim).reshape(len(texts), dim)
+            norms = np.sqrt((out ** 2).sum(1, keepdims=True))
+            return (out / np.where(norms > 0, norms, 1)).astype(np.float32)
         return encode
 
 
@@ -103,3 +103,9 @@ def sentence_embeddings(docs: DataFrame, text_col: str, make_encoder: Callable[[
     encode = predict_batch_udf(make_encoder, return_type=T.ArrayType(T.FloatType()),
                                batch_size=batch_size, input_tensor_shapes=None)
     return docs.withColumn(out_col, encode(F.coalesce(F.col(text_col), F.lit(""))))
+
+
+def encoder_width(spark: SparkSession, make_encoder: Callable[[], Callable]) -> int:
+    """How many values an encoder gives for a text, found by encoding one in a task."""
+    one = sentence_embeddings(spark.createDataFrame([("text",)], "text string"), "text", make_encoder, 0)
+    return len(one.first()["embedding"])

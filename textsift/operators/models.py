@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_TREE_DEPTH = 30
+FOREST_PARTITIONS = 32
 
 
 @dataclass
@@ -67,6 +68,14 @@ def make_estimator(spec: ModelSpec, n_train: int, n_features: int, features_col:
     raise ValueError(f"no MLlib estimator for model kind {spec.kind!r}")
 
 
+def in_fixed_layout(rows: DataFrame, id_col: str) -> DataFrame:
+    """The rows in an order and partitions that don't depend on the cluster.
+
+    A forest's trees draw their rows by partition and place, so this makes its scores repeatable.
+    """
+    return rows.repartition(FOREST_PARTITIONS, id_col).sortWithinPartitions(id_col)
+
+
 def with_double_label(df: DataFrame, label: str = "label", out: str = "label_d") -> DataFrame:
     return df.withColumn(out, F.col(label).cast("double"))
 

@@ -222,3 +222,10 @@ def dense_to_sparse_columns(df: DataFrame, array_col: str) -> DataFrame:
     """``indices``/``values`` columns from a dense array column (positions kept)."""
     return (df.withColumn("values", F.col(array_col).cast("array<double>"))
               .withColumn("indices", F.transform(F.col(array_col), lambda _v, i: i)))
+
+
+def vector_columns(df: DataFrame, vector_col: str) -> DataFrame:
+    """``indices``/``values`` columns from a vector column, sparse or dense."""
+    parts = F.unwrap_udt(vector_col)
+    return df.withColumn("values", parts["values"]).withColumn(
+        "indices", F.coalesce(parts["indices"], F.transform("values", lambda _v, i: i)))

@@ -35,7 +35,7 @@ from textsift.functions import text as T
 from textsift.functions.signals import SIGNAL_NAMES, email_signal_columns
 from textsift.operators import embed, explain, features, split, vectorize
 from textsift.operators.evaluate import binary_metrics, classification_report, confusion_matrix, flag_best, threshold_curve
-from textsift.operators.models import ModelSpec, make_estimator, score, with_double_label
+from textsift.operators.models import ModelSpec, in_fixed_layout, make_estimator, score, with_double_label
 from textsift.operators.neighbours import dense_to_sparse_columns, knn_vote
 from textsift.operators.prepare import normalize_requests
 from textsift.plans import features as FE
@@ -55,7 +55,6 @@ MAIL_CLASS_NAMES = {0: "Legitimate", 1: "Phishing"}
 CENTERING_FREE = ("logistic", "forest")
 IMPORTANCE_ROWS = 2000
 IMPORTANCE_REPEATS = 5
-FOREST_PARTITIONS = 32
 
 
 @dataclass
@@ -116,8 +115,7 @@ def fit_email_model(spark: SparkSession, tables_dir: str, spec: ModelSpec) -> Pi
         data = phishing_data(spark, tables_dir)
         train = data.table.where(F.col("split") == "train")
         if spec.kind == "forest":
-            # Trees draw their rows by partition and place: fix both, whatever the cluster's size.
-            train = train.repartition(FOREST_PARTITIONS, "msg_id").sortWithinPartitions("msg_id")
+            train = in_fixed_layout(train, "msg_id")
         stages = (data.scaler.scale_only_stages() if spec.kind in CENTERING_FREE
                   else list(data.scaler.stages))
         scaled = PipelineModel(stages=stages).transform(train)
