@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from textsift.operators import profile
+from textsift.operators import profile, select
 
 
 def test_exact_quantiles_interpolate_like_numpy(spark):
@@ -16,6 +17,20 @@ def test_exact_quantiles_interpolate_like_numpy(spark):
     assert qs == pytest.approx(list(np.quantile(clean, [0.25, 0.5, 0.75])), abs=1e-12)
 
 
+def test_values_at_ranks_of_any_magnitude(spark):
+    rng = np.random.default_rng(7)
+    doubles = [*(rng.normal(size=400) * 10.0 ** rng.integers(-300, 300, 400)), 0.0, -0.0, np.inf, -np.inf, 5e-324, *[2.5] * 50]
+    longs = [*rng.integers(-2 ** 63, 2 ** 63 - 1, 300).tolist(), -2 ** 63, 2 ** 63 - 1, *[7] * 50]
+    df = spark.createDataFrame([(float(v),) for v in doubles] + [(None,)], "x double")
+    ranks = [0, 1, 113, 227, 228, len(doubles) - 1]
+    found = select.values_at_ranks(df, select.ordered_bits(F.col("x")), ranks)
+    assert [select.from_ordered_bits(found[r]) for r in ranks] == [sorted(doubles)[r] for r in ranks]
+    df = spark.createDataFrame([(v,) for v in longs], "x long")
+    ranks = [0, 3, 150, 175, len(longs) - 1]
+    assert select.values_at_ranks(df, F.col("x"), ranks) == {r: sorted(longs)[r] for r in ranks}
+    assert select.values_at_ranks(df.where("x is null"), F.col("x"), [0]) == {}
+
+
 def test_numeric_summary_edge_cases(spark):
     df = spark.createDataFrame([(1, None), (1, None), (3, None)], "a int, b int")
     rows = {r["column_name"]: r for r in profile.numeric_summary(spark, df).collect()}

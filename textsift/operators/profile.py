@@ -3,19 +3,20 @@
 Every statistic is one distributed aggregate over the table (partial
 aggregation per partition, one small merge).  Exact quartiles avoid Spark's
 ``percentile``, which keeps every distinct value of a column in one buffer:
-they bracket each target rank with ``percentile_approx`` and then count only
-the values inside the bracket.
+they find the value at each rank digit by digit.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from textsift.operators.select import from_ordered_bits, ordered_bits, values_at_ranks
+from textsift.session import ship_package
+
 
 def table_shape(df: DataFrame, name: str) -> DataFrame:
     """One row: table name, row count and number of top-level columns."""
@@ -58,63 +59,16 @@ def null_counts(df: DataFrame, name: str) -> DataFrame:
         F.col("position").cast("int").alias("position"), "n_null")
 
 
-def _exact_rank_values(df: DataFrame, column: str, ranks: list[int], n: int,
-                       accuracy: int = 20000) -> dict[int, float]:
-    """Values at 0-based ranks of a numeric column's sorted non-null values.
-
-    ``percentile_approx`` (rank error at most n / accuracy) gives a bracket
-    around each rank; one pass counts the values below each bracket and groups
-    the values inside the brackets by value.  Only the bracket contents (about
-    4 n / accuracy distinct values) reach the driver.
-    """
-    col = F.col(column).cast("double")
-    margin = 2.0 / accuracy
-    probes = []
-    for r in ranks:
-        p = r / max(n - 1, 1)
-        probes += [max(0.0, p - margin), min(1.0, p + margin)]
-    approx = df.agg(F.percentile_approx(col, probes, accuracy).alias("q")).first()["q"]
-    brackets = [(approx[2 * i], approx[2 * i + 1]) for i in range(len(ranks))]
-    # Widen a bracket to the full range when its lower end is not provably below the rank.
-    below_aggs = [F.count_if(col < F.lit(lo)).alias(f"b{i}") for i, (lo, _) in enumerate(brackets)]
-    below = df.agg(*below_aggs).first()
-    inside = reduce(lambda a, b: a | b, [(col >= F.lit(lo)) & (col <= F.lit(hi)) for lo, hi in brackets])
-    groups = (df.where(inside).groupBy(col.alias("v")).agg(F.count(F.lit(1)).alias("c"))
-              .orderBy("v").collect())
-    out = {}
-    for i, r in enumerate(ranks):
-        lo, hi = brackets[i]
-        seen = below[f"b{i}"]
-        value = None
-        for g in groups:
-            if g["v"] < lo or g["v"] > hi:
-                continue
-            if seen + g["c"] > r:
-                value = g["v"]
-                break
-            seen += g["c"]
-        if value is None or below[f"b{i}"] > r:
-            # The approximate bracket missed the rank; fall back to an exact scan of that rank.
-            value = _rank_value_by_sort(df, column, r)
-        out[r] = value
-    return out
-
-
-def _rank_value_by_sort(df: DataFrame, column: str, rank: int) -> float:
-    col = F.col(column).cast("double")
-    row = (df.where(col.isNotNull()).select(col.alias("v")).orderBy("v")
-           .offset(rank).limit(1).first())
-    return row["v"]
-
-
 def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> tuple[int, list[float | None]]:
     """Count and linearly interpolated quantiles (value at position p (n - 1))."""
+    ship_package(df.sparkSession)
     n = df.where(F.col(column).isNotNull()).count()
     if n == 0:
         return 0, [None] * len(probs)
     positions = [p * (n - 1) for p in probs]
     ranks = sorted({math.floor(x) for x in positions} | {math.ceil(x) for x in positions})
-    values = _exact_rank_values(df.where(F.col(column).isNotNull()), column, ranks, n)
+    found = values_at_ranks(df, ordered_bits(F.col(column).cast("double")), ranks)
+    values = {rank: from_ordered_bits(bits) for rank, bits in found.items()}
     out = []
     for x in positions:
         lo, hi = values[math.floor(x)], values[math.ceil(x)]
