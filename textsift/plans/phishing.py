@@ -88,40 +88,51 @@ def message_documents(df: DataFrame, id_col: str, cleaner: str) -> DataFrame:
     return FE.with_terms(docs, max_n=1)
 
 
+def fit_features(spark: SparkSession, tables_dir: str, docs: DataFrame, assignment: F.Column) -> PhishingData:
+    """The stored feature table of labelled message documents, with vocabulary, IDF and scaler fitted on them.
+
+    ``assignment`` gives each row's split; the scaler sees the training rows only.
+    """
+    # Cleaned documents feed the vocabulary fit and both feature branches:
+    # persist them for the duration of the build (spilling to disk if needed).
+    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
+    vocab = write_table(FE.email_vocabulary_idf(spark, tables_dir, docs),
+                        run_folder(spark, tables_dir, "email_vocabulary"))
+    vectorizer = vectorize.TfidfVectorizer.from_table(vocab, input_col="terms", output_col="tfidf")
+    feats = featurize(docs, vectorizer, read_table(spark, tables_dir, "token_vectors"))
+    table = with_double_label(feats.select("msg_id", "label", assignment.alias("split"), "features"))
+    table = write_table(table, run_folder(spark, tables_dir, "phishing_features"), spread=True)
+    docs.unpersist()
+    width = len(SIGNAL_NAMES) + vectorizer.width + FE.EMBED_DIM
+    scaler = features.FittedScaler.fit(table.where(F.col("split") == "train"))
+    return PhishingData(table, vocab, vectorizer, width, scaler)
+
+
 def phishing_data(spark: SparkSession, tables_dir: str) -> PhishingData:
     """Build (once per run and input folder) the persisted phishing feature table."""
     def build():
-        # Cleaned documents feed the vocabulary fit and both feature branches:
-        # persist them for the duration of the build (spilling to disk if needed).
-        docs = FE.mail_documents(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-        vocab = write_table(FE.email_vocabulary_idf(spark, tables_dir, docs),
-                            run_folder(spark, tables_dir, "email_vocabulary"))
-        vectorizer = vectorize.TfidfVectorizer.from_table(vocab, input_col="terms", output_col="tfidf")
-        tokens = read_table(spark, tables_dir, "token_vectors")
-        feats = featurize(docs, vectorizer, tokens)
+        docs = FE.mail_documents(spark, tables_dir)
         assignment = split.split_column(docs.select("msg_id", "label"), "msg_id", 0.2, FE.SEED, "label")
-        table = with_double_label(feats.select("msg_id", "label", assignment.alias("split"), "features"))
-        table = write_table(table, run_folder(spark, tables_dir, "phishing_features"), spread=True)
-        docs.unpersist()
-        width = len(SIGNAL_NAMES) + vectorizer.width + FE.EMBED_DIM
-        scaler = features.FittedScaler.fit(table.where(F.col("split") == "train"))
-        return PhishingData(table, vocab, vectorizer, width, scaler)
+        return fit_features(spark, tables_dir, docs, assignment)
     return memo(spark, tables_dir, "data", build)
 
 
-def fit_email_model(spark: SparkSession, tables_dir: str, spec: ModelSpec) -> PipelineModel:
+def fit_pipeline(data: PhishingData, spec: ModelSpec) -> PipelineModel:
     """Fit one preset on the standardized training rows; returns scaler + classifier stages."""
+    train = data.table.where(F.col("split") == "train")
+    if spec.kind == "forest":
+        train = in_fixed_layout(train, "msg_id")
+    stages = (data.scaler.scale_only_stages() if spec.kind in CENTERING_FREE
+              else list(data.scaler.stages))
+    scaled = PipelineModel(stages=stages).transform(train)
+    est = make_estimator(spec, train.count(), data.width, features_col="scaled")
+    return PipelineModel(stages=[*stages, est.fit(scaled)])
+
+
+def fit_email_model(spark: SparkSession, tables_dir: str, spec: ModelSpec) -> PipelineModel:
+    """Fit one preset on the folder's messages and save it (once per run and input folder)."""
     def build():
-        data = phishing_data(spark, tables_dir)
-        train = data.table.where(F.col("split") == "train")
-        if spec.kind == "forest":
-            train = in_fixed_layout(train, "msg_id")
-        stages = (data.scaler.scale_only_stages() if spec.kind in CENTERING_FREE
-                  else list(data.scaler.stages))
-        scaled = PipelineModel(stages=stages).transform(train)
-        est = make_estimator(spec, train.count(), data.width, features_col="scaled")
-        model = est.fit(scaled)
-        pipeline = PipelineModel(stages=[*stages, model])
+        pipeline = fit_pipeline(phishing_data(spark, tables_dir), spec)
         pipeline.save(run_folder(spark, tables_dir, f"model_{spec.kind}"))
         return pipeline
     return memo(spark, tables_dir, f"model:{spec.kind}", build)
@@ -272,18 +283,28 @@ def phishing_threshold_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          "false_alarm_rate")
 
 
+def save_pipeline(spark: SparkSession, tables_dir: str, path: str, data: PhishingData, spec: ModelSpec,
+                  pipeline: PipelineModel) -> None:
+    """Save a fitted model with scaler, vocabulary, token vectors and manifest as one bundle."""
+    manifest = {"best_model": spec.name, "model_kind": spec.kind, "cleaner": "training",
+                "total_features": data.width, "metadata_features": len(SIGNAL_NAMES),
+                "tfidf_features": data.vectorizer.width, "embedding_dims": FE.EMBED_DIM,
+                "train_rows": data.table.where(F.col("split") == "train").count()}
+    B.save_bundle(spark, path, pipeline, data.scaler.table(spark), data.vocabulary,
+                  read_table(spark, tables_dir, "token_vectors"), manifest)
+
+
+def save_selected_bundle(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Save the best model trained on the folder's messages."""
+    spec = _selected_spec(spark, tables_dir)
+    save_pipeline(spark, tables_dir, path, phishing_data(spark, tables_dir), spec, fit_email_model(spark, tables_dir, spec))
+
+
 def export_bundle(spark: SparkSession, tables_dir: str) -> str:
-    """Save the selected model with scaler, vocabulary, token vectors and manifest; return its path."""
+    """The path of the selected model's bundle, saved once per run and input folder."""
     def build():
-        data = phishing_data(spark, tables_dir)
-        spec = _selected_spec(spark, tables_dir)
-        pipeline = fit_email_model(spark, tables_dir, spec)
         path = run_folder(spark, tables_dir, "phishing_bundle")
-        manifest = {"best_model": spec.name, "model_kind": spec.kind, "cleaner": "training",
-                    "total_features": data.width, "metadata_features": len(SIGNAL_NAMES),
-                    "tfidf_features": data.vectorizer.width, "embedding_dims": FE.EMBED_DIM}
-        B.save_bundle(spark, path, pipeline, data.scaler.table(spark), data.vocabulary,
-                      read_table(spark, tables_dir, "token_vectors"), manifest)
+        save_selected_bundle(spark, tables_dir, path)
         return path
     return memo(spark, tables_dir, "bundle", build)
 
