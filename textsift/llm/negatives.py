@@ -138,7 +138,8 @@ def best_in_windows(queries: DataFrame, rows: DataFrame, most: int, same_label:
                        F.lit(0).cast("long").alias("key"), "id", "label", "vector",
                        F.lit(None).cast(queries.schema["windows"].dataType).alias("windows"))
     # Each group's queries come first, then its rows by label, so that most trees hold few labels.
-    stream = (asked.unionByName(held).repartition("block", "part")
+    # The number of partitions is fixed, since adaptive execution would merge such heavy work on few bytes.
+    stream = (asked.unionByName(held).repartition(blocks * parts, "block", "part")
               .sortWithinPartitions("block", "part", "is_row", "label"))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
