@@ -128,6 +128,18 @@ def test_bucket_links_connect_what_all_pairs_do(spark):
     assert {x: roots.get(x, x) for x in expected} == expected
 
 
+def test_crowded_buckets_are_cut_and_lose_no_link():
+    rng = np.random.default_rng(4)
+    low = np.uint64((1 << 37) - 1)
+    far = rng.integers(0, 2 ** 64, 20_000, dtype=np.uint64) & low
+    moved = far[:300] ^ (np.uint64(1) << rng.integers(0, 37, 300).astype(np.uint64)) ^ np.uint64(0b111)
+    prints = np.unique(np.concatenate([far, moved]))
+    a, b = neardup.bucket_links(prints, 4)
+    found = {frozenset(p) for p in zip(a.tolist(), b.tolist())}
+    assert (np.bitwise_count(a ^ b) <= 4).all()
+    assert all(frozenset(p) in found for p in zip(far[:300].tolist(), moved.tolist()))
+
+
 def test_near_duplicates_of_odd_texts(spark, odd_texts):
     found = {r.doc_id: r for r in neardup.near_duplicates(frame(spark, odd_texts)).collect()}
     assert len(found) == len(odd_texts)

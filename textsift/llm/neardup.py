@@ -25,6 +25,8 @@ from textsift.session import ship_package
 
 #: Blocks that a fingerprint's 64 bits are cut into, less the distance.
 SHARED_BLOCKS = 3
+#: Fingerprints of a bucket above which it is cut again, and how often it may be.
+CROWDED, MOST_CUTS = 2_048, 2
 #: Reference fingerprints: fixed bit patterns drawn from a seeded generator.
 REFERENCES = np.random.default_rng(64).integers(0, 2 ** 64, 12, dtype=np.uint64)
 
@@ -59,13 +61,49 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     return docs.select("doc_id", simhash("text").alias("fingerprint"))
 
 
-def bucket_links(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+def sparse_pairs(prints: np.ndarray, table: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """Places of all pairs within ``distance``; none for a large bucket or if there are more than a few each."""
+    if len(prints) > CROWDED:
+        return None
+    found, n = [np.zeros((2, 0), int)], 0
+    for start in range(0, len(prints), 256):
+        rows = table[start:start + 256]
+        near = np.ones((len(rows), len(prints)), bool)
+        for reference in range(table.shape[1]):
+            near &= np.abs(rows[:, reference, None] - table[:, reference]) <= distance
+        a, b = np.nonzero(near)
+        a += start
+        some = (a < b) & (np.bitwise_count(prints[a] ^ prints[b]) <= distance)
+        found.append(np.stack([a[some], b[some]]))
+        n += int(some.sum())
+        if n > 4 * len(prints):
+            return None
+    a, b = np.concatenate(found, axis=1)
+    return a, b
+
+
+def bucket_links(prints: np.ndarray, distance: int, cuts: int = MOST_CUTS) -> tuple[np.ndarray, np.ndarray]:
     """Links (a, b) that connect the fingerprints of one bucket as all pairs within ``distance`` do.
 
-    The bucket is walked from fingerprint to fingerprint.  Each step looks for neighbours only among
+    A crowded bucket is cut by the bits in which it differs: of ``distance + 1`` blocks of them, two such
+    fingerprints share one, so they meet in a smaller bucket.  In a sparse bucket, all of its few links are returned.  A dense bucket is walked from fingerprint to fingerprint.  Each step looks for neighbours only among
     those not yet reached, so a dense group costs one link for each member, not one for each pair.
     """
+    if len(prints) > CROWDED and cuts:
+        differing = int(np.bitwise_or.reduce(prints ^ prints[0]))
+        bits = [1 << b for b in range(64) if differing >> b & 1]
+        if len(bits) > distance:
+            found = []
+            for block in np.array_split(np.array(bits, np.uint64), distance + 1):
+                shared = prints & np.bitwise_or.reduce(block)
+                order = np.argsort(shared, kind="stable")
+                starts = np.flatnonzero(np.diff(shared[order])) + 1
+                found += [bucket_links(part, distance, cuts - 1) for part in np.split(prints[order], starts) if len(part) > 1]
+            return tuple(np.concatenate([np.zeros(0, np.uint64), *side]) for side in zip(*found)) if found else (prints[:0],) * 2
     table = np.bitwise_count(prints[:, None] ^ REFERENCES).astype(np.int8)
+    pairs = sparse_pairs(prints, table, distance)
+    if pairs is not None:
+        return prints[pairs[0]], prints[pairs[1]]
     order = np.argsort(table[:, 0], kind="stable")
     prints, table = prints[order], table[order]
     left, a, b = np.arange(len(prints)), [], []
