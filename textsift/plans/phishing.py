@@ -88,15 +88,18 @@ def message_documents(df: DataFrame, id_col: str, cleaner: str) -> DataFrame:
     return FE.with_terms(docs, max_n=1)
 
 
-def fit_features(spark: SparkSession, tables_dir: str, docs: DataFrame, assignment: F.Column) -> PhishingData:
+def fit_features(spark: SparkSession, tables_dir: str, docs: DataFrame, assignment: F.Column,
+                 fit_on: str = "all") -> PhishingData:
     """The stored feature table of labelled message documents, with vocabulary, IDF and scaler fitted on them.
 
-    ``assignment`` gives each row's split; the scaler sees the training rows only.
+    ``assignment`` gives each row's split; the scaler sees the training rows only.  With ``fit_on='train'``,
+    so do vocabulary and IDF.
     """
     # Cleaned documents feed the vocabulary fit and both feature branches:
     # persist them for the duration of the build (spilling to disk if needed).
     docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
-    vocab = write_table(FE.email_vocabulary_idf(spark, tables_dir, docs),
+    seen = docs if fit_on == "all" else docs.where(assignment == "train")
+    vocab = write_table(FE.email_vocabulary_idf(spark, tables_dir, seen),
                         run_folder(spark, tables_dir, "email_vocabulary"))
     vectorizer = vectorize.TfidfVectorizer.from_table(vocab, input_col="terms", output_col="tfidf")
     feats = featurize(docs, vectorizer, read_table(spark, tables_dir, "token_vectors"))
