@@ -180,3 +180,34 @@ def test_cut_and_edited_passages_are_found(spark):
     found = decontaminate.find_passages(frame(spark, [" ".join(t) for t in texts]), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(120)}
     assert {round(r.similarity, 2) for r in found if r.doc_id % 4 == 1} == {0.87}
+
+
+def test_passages_match_a_plain_search(spark):
+    rng = random.Random(12)
+    phrase = words(rng, 30, 10 ** 6)  # stands in every item and in most documents
+    items = [[*words(rng, 12 + i % 5, 10 ** 6), *phrase, *words(rng, 4, 10 ** 6)] for i in range(25)] + [phrase, ["la"] * 12]
+    texts = [None, "", "la " * 40]
+    for i in range(60):
+        passage = list(items[i % 27])
+        for _ in range(i % 4):
+            at = rng.randrange(len(passage))
+            passage[at:at + i % 2] = [f"x{i}"]  # a word put in or replaced
+        texts.append(" ".join(words(rng, i) + passage + words(rng, 9) + phrase))
+
+    def shingles(found):
+        return Counter(tuple(found[i:i + 5]) for i in range(max(len(found) - 4, 1)))
+
+    expected = {}
+    for d, text in enumerate(texts):
+        held = (text or "").split()
+        for i, item in enumerate(items):
+            of_item = shingles(item)
+            windows = [shingles(held[s:s + len(item)]) for s in range(max(len(held) - len(item), 0) + 1)]
+            best = max((w & of_item).total() / (w | of_item).total() for w in windows)
+            if best >= 0.8:
+                expected[d, i] = round(best, 6)
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): round(r.similarity, 6) for r in decontaminate.find_passages(frame(spark, texts), benchmark).collect()}
+    assert found == expected and len(expected) > 60
+    assert decontaminate.find_passages(frame(spark, texts).limit(0), benchmark).count() == 0
+    assert decontaminate.find_passages(frame(spark, texts), benchmark.limit(0)).count() == 0

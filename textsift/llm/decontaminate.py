@@ -1,19 +1,22 @@
 """Find benchmark passages in documents.
 
-A passage is looked for in windows as long as itself.  Only windows that share a word shingle with a
-benchmark item can resemble one, so shared shingles say where windows start.  Windows and items of one
-length are matched by SimHash: two fingerprints within the radius agree in one of ``radius + 1`` blocks
-of bits, so a join on blocks misses none.  The exact similarity of weighted shingles decides.
+A passage is looked for in windows as long as itself.  A window that resembles an item holds one of any
+few shingles that make up a fifth of the item, so its least common ones say which documents to search
+for it, and all shared shingles where windows start.  Windows are matched with these items by SimHash:
+two fingerprints within the radius agree in one of ``radius + 1`` blocks of bits, so a join on blocks
+misses none.  The exact similarity of weighted shingles decides.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textsift.llm.tables import store
 
 SHINGLE = 5
+#: Words of a document whose windows are gathered in one row.
+STRETCH = 4096
 
 
 def _words(text: str = "text") -> F.Column:
@@ -52,6 +55,24 @@ def _blocks(radius: int) -> F.Column:
                      for k, (lo, hi) in enumerate(zip(edges, edges[1:]))])
 
 
+def _telling(places: DataFrame, hits: DataFrame, similarity: float) -> DataFrame:
+    """item and shingle: for each item, the shingles that select the fewest documents and can't all be missing.
+
+    A window at the least similarity holds that share of the item's shingles.  So it holds one of any set
+    that makes up more than the rest.  Phrases that many items or documents share are left out where possible.
+    """
+    counts = places.groupBy("item", "shingle").agg(F.count("*").alias("n"))
+    cost = counts.groupBy("shingle").agg(F.count("*").alias("items")).join(
+        hits.groupBy("shingle").agg(F.count("*").alias("hits")), "shingle").select(
+        "shingle", (F.col("items") * F.col("hits")).alias("cost"))
+    of_item = Window.partitionBy("item")
+    cheapest = of_item.orderBy("cost", "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    return (counts.join(cost, "shingle", "left").withColumn("cost", F.coalesce("cost", F.lit(0)))
+            .withColumn("before", F.coalesce(F.sum("n").over(cheapest), F.lit(0)))
+            .withColumn("all", F.sum("n").over(of_item))
+            .filter(F.col("before") <= (1 - similarity) * F.col("all") + 1e-9).select("item", "shingle"))
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, radius: int = 22) -> DataFrame:
     """doc_id, item_id, similarity, start and n_words for every benchmark item found in a document.
 
@@ -68,23 +89,25 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8
                   .dropDuplicates(["item_id", "words"])
                   .withColumn("item", F.xxhash64("item_id", "words")).withColumn("n_words", F.size("words"))
                   .withColumn("shingles", _shingles("words")), "benchmark-items")
-    known = store(items.select("n_words", F.posexplode_outer("shingles").alias("at", "shingle"))
-                  .groupBy("shingle").agg(F.collect_set(F.struct("at", "n_words")).alias("places")),
-                  "benchmark-shingles")
-    # Where in a document a window of an item's length can hold the shared shingle in its place.  The
-    # outer explode keeps Spark from filtering by the array's size first, which would build it again
+    places = store(items.select("item", "n_words", F.posexplode("shingles").alias("at", "shingle")), "item-shingles")
+    # The outer explode keeps Spark from filtering by the array's size first, which would build it again
     # with the words split anew for each of its elements.
-    starts = store(
+    hits = store(
         docs.filter("doc_id is not null").select("doc_id", _words().alias("words"))
         .withColumn("size", F.size("words")).withColumn("shingles", _shingles("words"))
         .select("doc_id", "size", F.posexplode_outer("shingles").alias("pos", "shingle"))
-        .join(known, "shingle")
-        .select("doc_id", "size", "pos", F.explode("places").alias("place"))
-        .select("doc_id", F.greatest(F.least(F.col("pos") - F.col("place.at"), F.col("size") - F.col("place.n_words")),
-                                     F.lit(0)).alias("start"), F.col("place.n_words").alias("n_words"))
+        .join(places.select("shingle").distinct(), "shingle", "left_semi"), "shared-shingles")
+    likely = hits.join(_telling(places, hits, similarity), "shingle").select("doc_id", "item").distinct()
+    # where in the document a window of the item's length holds the shared shingle in the item's place
+    starts = store(
+        likely.join(places, "item").join(hits, ["doc_id", "shingle"])
+        .select("doc_id", "item", "n_words",
+                F.greatest(F.least(F.col("pos") - F.col("at"), F.col("size") - F.col("n_words")), F.lit(0)).alias("start"))
         .distinct(), "window-starts")
-    per_doc = store(starts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_words")).alias("windows")),
-                    "document-windows")
+    # A long document's windows are gathered stretch by stretch.
+    per_doc = store(starts.select("doc_id", "start", "n_words").distinct()
+                    .groupBy("doc_id", F.floor(F.col("start") / STRETCH).alias("stretch"))
+                    .agg(F.collect_list(F.struct("start", "n_words")).alias("windows")).drop("stretch"), "document-windows")
     windows = store(
         docs.join(per_doc, "doc_id").select("doc_id", "windows", _words().alias("all_words"))
         .select("doc_id", "all_words", F.explode("windows").alias("w"))
@@ -92,13 +115,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8
         .withColumn("window", F.xxhash64("doc_id", "start", "words"))
         .dropDuplicates(["window", "n_words"]), "windows")
 
-    window_prints = _simhash(windows, ["window", "n_words"])
-    item_prints = _simhash(items, ["item", "n_words"])
+    compared = (_simhash(windows, ["window", "n_words"]).join(windows.select("window", "n_words", "doc_id", "start"), ["window", "n_words"])
+                .join(starts, ["doc_id", "start", "n_words"]))
+    item_prints = _simhash(items, ["item"])
     near = F.bit_count(F.col("simhash").bitwiseXOR(F.col("item_simhash"))) <= radius
     pairs = store(
-        window_prints.select("window", "n_words", "simhash", F.explode(_blocks(radius)).alias("b"))
-        .join(item_prints.select("item", "n_words", F.explode(_blocks(radius)).alias("b"),
-                                 F.col("simhash").alias("item_simhash")), ["n_words", "b"])
+        compared.select("window", "item", "simhash", F.explode(_blocks(radius)).alias("b"))
+        .join(item_prints.select("item", F.explode(_blocks(radius)).alias("b"),
+                                 F.col("simhash").alias("item_simhash")), ["item", "b"])
         .filter(near).select("window", "item").distinct(), "window-item-pairs")
 
     def counted(rows, key, count):
