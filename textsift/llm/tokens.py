@@ -19,7 +19,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,43 +33,86 @@ LEAST_PAIRS = 24
 
 SCHEMA = ("shard int, block int, doc_ids array<long>, n_tokens array<long>, first_rule long, "
           "rules binary, lengths binary, symbols binary")
+BLOCKS = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
+                    ("n_tokens", pa.list_(pa.int64())), ("first_rule", pa.int64()),
+                    ("rules", pa.binary()), ("lengths", pa.binary()), ("symbols", pa.binary())])
+#: Texts that are encoded at once.
+BATCH_TEXTS = 2_000
 
-
-#: How byte-level BPE cuts a text into pieces, each of which is encoded by itself.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Characters beyond these may be classed otherwise by the tokenizer's own tables.
-_OTHER = r"[^\t\n\r -~\u00A1-\u024F]"
-#: Pieces that a worker remembers before it starts anew.
-KNOWN_PIECES = 1_000_000
+#: Chunks of text, and words in them, that a worker remembers before it starts anew.
+KNOWN_CHUNKS, KNOWN_WORDS = 2_000_000, 200_000
+IDS = pa.large_list(pa.uint32())
+#: A chunk that byte-level BPE cuts into a word and the signs behind it.
+_PLAIN = re.compile(r"([A-Za-z]+)([!-/:-@\[-`{-~]*)")
+#: A space in front of more white space, or at the end.
+_WIDE_GAP = r" (?:[\s\v\x1C-\x1F\x{85}\p{Z}]|\z)"
 
 
 class Encoder:
-    """A byte-level BPE tokenizer that encodes each distinct piece of text once."""
+    """A byte-level BPE tokenizer that encodes each distinct chunk of text once.
+
+    The tokenizer never joins what stands before a single space to what follows, so texts are cut there.
+    """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        # an added token is found in the whole text, before it is cut into pieces
+        # an added token is found in the whole text, before it is cut
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.uncut = re.compile("|".join([_OTHER, *added]))
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        codes = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(c.ids, "<u4").tobytes() for c in codes]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        self.uncut = "|".join([_WIDE_GAP, *added])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.ids = pa.array([], pa.string()), pa.array([], IDS)
+        self.words: dict[str, list[int]] = {}
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [c.ids for c in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _word(self, word: str) -> list[int]:
+        """Ids of a word or a run of signs, with a space before it written as in the vocabulary."""
+        ids = self.words.get(word)
+        if ids is None:
+            ids = self.words[word] = [t.id for t in self.tokenizer.model.tokenize(word)]
+        return ids
+
+    def _learn(self, new: pa.Array) -> None:
+        """Remember the ids of chunks, each with the space before it."""
+        if len(self.words) > KNOWN_WORDS:
+            self.words.clear()
+        chunks = new.to_pylist()
+        plain = [_PLAIN.fullmatch(c) for c in chunks]
+        other = iter(self._encode([" " + c for c, m in zip(chunks, plain) if not m]))
+        ids = [self._word("\u0120" + m[1]) + self._word(m[2]) if m else next(other) for m in plain]
+        self.known = pa.concat_arrays([self.known, new])
+        self.ids = pa.concat_arrays([self.ids, pa.array(ids, IDS)])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of every text, with no special tokens but those that it spells out."""
-        if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
-        cut = [None if self.uncut.search(t) else PIECES.findall(t) for t in texts]
-        new = list({p for pieces in cut if pieces for p in pieces if p not in self.known})
-        self.known.update(zip(new, self._encode(new)))
-        whole = iter(self._encode([t for t, pieces in zip(texts, cut) if pieces is None]))
-        return [np.frombuffer(next(whole) if pieces is None else b"".join(map(self.known.__getitem__, pieces)), "<u4")
-                for pieces in cut]
+        if len(self.known) > KNOWN_CHUNKS:
+            self._forget()
+        texts = texts.fill_null("")
+        whole = pc.match_substring_regex(texts, self.uncut)
+        cut = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        chunks = cut.flatten().dictionary_encode()
+        starts = cut.offsets.to_numpy()[:-1]
+        place = pc.index_in(chunks.dictionary, value_set=self.known)
+        new = place.is_null().to_numpy(zero_copy_only=False)
+        place = np.where(new, len(self.known) + np.cumsum(new) - 1, place.fill_null(0).to_numpy())
+        self._learn(chunks.dictionary.filter(pa.array(new)))
+        codes = place[chunks.indices.to_numpy()]
+        # no space stands before a text's first chunk
+        heads, head_of_text = np.unique(codes[starts], return_inverse=True)
+        codes[starts] = len(self.known) + head_of_text
+        head_ids = pa.array(self._encode(self.known.take(pa.array(heads)).to_pylist()), IDS)
+        rows = pa.concat_arrays([self.ids, head_ids]).take(pa.array(codes))
+        encoded = np.split(rows.flatten().to_numpy(), rows.offsets.to_numpy()[starts[1:]])[:len(texts)]
+        at = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+        for i, ids in zip(at, self._encode(texts.take(pa.array(at)).to_pylist())):
+            encoded[i] = np.array(ids, np.uint32)
+        return encoded
 
 
 @lru_cache(1)
@@ -79,37 +123,45 @@ def _encoder(path: str) -> Encoder:
 def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
     """Rules (pairs of symbols) and the sequence that is left after replacing frequent pairs.
 
-    Each round counts all neighbouring pairs and replaces those that occur often enough.  Where two
+    Each round counts neighbouring pairs and replaces those that occur often enough.  Where two
     replacements would overlap, the more frequent pair stands, so copies of a passage are replaced alike.
+    A rare pair never becomes frequent, so later rounds look only at frequent pairs that were left and
+    beside new symbols.
     """
-    seq, rules = ids.astype(np.int64), []
-    n_rules = 0
-    while len(seq) > 1:
-        # a cell of hashed pairs below the least count holds no frequent pair, so few pairs need sorting
-        cell = (seq[:-1] * 0x9E3779B1 + seq[1:]) & 0x3FFFFF
-        some = np.flatnonzero(np.bincount(cell)[cell] >= LEAST_PAIRS)
-        pairs, places, counts = np.unique(seq[some] << 32 | seq[some + 1], return_inverse=True, return_counts=True)
-        often = counts[places] >= LEAST_PAIRS
-        hits = some[often]
-        if not len(hits):
+    seq, rules, n_rules = ids.astype(np.int64), [], 0
+    # a cell of hashed pairs below the least count holds no frequent pair
+    cell = (seq[:-1] * 0x9E3779B1 + seq[1:]) & 0xFFFFF
+    at = np.flatnonzero((np.bincount(cell) >= LEAST_PAIRS)[cell]) if len(cell) else cell
+    while len(at):
+        places, pairs = pd.factorize(seq[at] << 32 | seq[at + 1])
+        counts = np.bincount(places)
+        often = np.flatnonzero(counts >= LEAST_PAIRS)
+        # ranks by count, in powers of two, then by hash; 0 for rare pairs
+        often = often[np.lexsort((pairs[often] * 0x9E3779B97F4A7C1 & 0xFFFFFFFFFFFF, np.log2(counts[often]).astype(int)))]
+        rank = np.zeros(len(pairs), np.int64)
+        rank[often] = np.arange(1, len(often) + 1)
+        rank = rank[places]
+        at, rank = at[rank > 0], rank[rank > 0]
+        if not len(at):
             break
-        # ranks by count, in powers of two, then by hash
-        rank = np.empty(len(pairs), np.int64)
-        rank[np.lexsort((pairs * 0x9E3779B97F4A7C1 & 0xFFFFFFFFFFFF, np.log2(counts).astype(int)))] = np.arange(len(pairs))
-        rank = rank[places[often]]
         # of equal hits in a row, every second one stands
-        first = np.r_[True, (np.diff(hits) > 1) | (np.diff(rank) != 0)]
-        run = np.arange(len(hits)) - np.flatnonzero(first)[np.cumsum(first) - 1]
-        hits, rank = hits[run % 2 == 0], rank[run % 2 == 0]
+        first = np.r_[True, (np.diff(at) > 1) | (np.diff(rank) != 0)]
+        run = np.arange(len(at)) - np.flatnonzero(first)[np.cumsum(first) - 1]
+        hits, rank = at[run % 2 == 0], rank[run % 2 == 0]
         beside = np.diff(hits) == 1
-        hits = hits[~(np.r_[beside & (rank[1:] > rank[:-1]), False] | np.r_[False, beside & (rank[:-1] > rank[1:])])]
-        used, symbol = np.unique(seq[hits] << 32 | seq[hits + 1], return_inverse=True)
-        rules.append(used)
-        seq[hits] = first_rule + n_rules + symbol
-        n_rules += len(used)
-        keep = np.ones(len(seq), bool)
+        stands = ~(np.r_[beside & (rank[1:] > rank[:-1]), False] | np.r_[False, beside & (rank[:-1] > rank[1:])])
+        hits, rank = hits[stands], rank[stands] - 1
+        used = np.bincount(rank, minlength=len(often)) > 0
+        rules.append(pairs[often[used]])
+        seq[hits] = first_rule + n_rules + (np.cumsum(used) - 1)[rank]
+        n_rules += int(used.sum())
+        keep, look = np.ones(len(seq), bool), np.zeros(len(seq), bool)
         keep[hits + 1] = False
-        seq = seq[keep]
+        look[at] = True
+        seq, look = seq[keep], look[keep]
+        look[np.maximum(hits - np.arange(len(hits)) - 1, 0)] = True
+        look[-1] = False
+        at = np.flatnonzero(look)
     pairs = np.concatenate([np.zeros(0, np.int64), *rules])
     return np.stack([pairs >> 32, pairs & 0xFFFFFFFF], 1).astype("<u4"), seq.astype("<u4")
 
@@ -137,6 +189,16 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarra
     return seq.astype("<u4")
 
 
+def expand_block(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_rule: int) -> np.ndarray:
+    """The ids of a whole block: every rule is expanded once, then copied wherever its symbol stands."""
+    plain, places = np.unique(symbols[symbols < first_rule], return_inverse=True)
+    row = symbols.astype(np.int64) - first_rule
+    row[row < 0] = len(rules) + places
+    ends = np.cumsum(np.r_[0, lengths, np.ones(len(plain), np.int64)])
+    ids = np.r_[expand(first_rule + np.arange(len(rules)), rules, first_rule), plain].astype("<u4")
+    return pa.LargeListArray.from_arrays(ends, ids).take(pa.array(row)).flatten().to_numpy()
+
+
 def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
     """Encode every whole text and write the shards below ``path``, documents in ascending doc_id order.
 
@@ -148,35 +210,33 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> Non
     shards = (docs.select("doc_id", "text").repartitionByRange(size // SHARD_CHARS + 1, "doc_id")
               .sortWithinPartitions("doc_id").withColumn("shard", F.spark_partition_id()))
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
         first_rule = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
         held_ids, held, held_size, block, shard = [], [], 0, 0, 0
 
-        def closed() -> pd.DataFrame:
+        def closed() -> pa.RecordBatch:
             rules, symbols = compress(np.concatenate(held), first_rule)
-            return pd.DataFrame([{
+            return pa.RecordBatch.from_pylist([{
                 "shard": shard, "block": block, "doc_ids": held_ids, "n_tokens": [len(x) for x in held],
                 "first_rule": first_rule, "rules": rules.tobytes(),
-                "lengths": expanded_lengths(rules, first_rule).tobytes(), "symbols": symbols.tobytes()}])
+                "lengths": expanded_lengths(rules, first_rule).tobytes(), "symbols": symbols.tobytes()}], BLOCKS)
 
         for batch in batches:
-            for start in range(0, len(batch), 64):
-                part = batch.iloc[start:start + 64]
-                texts = ["" if t is None else t for t in part["text"]]
-                for doc_id, ids in zip(part["doc_id"], encoder.encode(texts)):
-                    ids = np.append(ids, np.uint32(end_id))
-                    held_ids.append(None if pd.isna(doc_id) else int(doc_id))
-                    held.append(ids)
-                    held_size += len(ids)
-                shard = int(part["shard"].iloc[0])
-                if held_size >= BLOCK_TOKENS:
-                    yield closed()
-                    held_ids, held, held_size, block = [], [], 0, block + 1
+            for start in range(0, len(batch), BATCH_TEXTS):
+                part = batch.slice(start, BATCH_TEXTS)
+                shard = part["shard"][0].as_py()
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"])):
+                    held_ids.append(doc_id)
+                    held.append(np.append(ids, np.uint32(end_id)))
+                    held_size += len(ids) + 1
+                    if held_size >= BLOCK_TOKENS:
+                        yield closed()
+                        held_ids, held, held_size, block = [], [], 0, block + 1
         if held:
             yield closed()
 
-    shards.mapInPandas(encode, SCHEMA).write.option("compression", "zstd").parquet(path)
+    shards.mapInArrow(encode, SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
 def block_documents(row: dict, wanted: set[int] | None = None) -> Iterator[tuple[int | None, np.ndarray]]:
@@ -186,7 +246,7 @@ def block_documents(row: dict, wanted: set[int] | None = None) -> Iterator[tuple
     ends = np.cumsum(row["n_tokens"])
     starts = ends - row["n_tokens"]
     if wanted is None:
-        ids = expand(symbols, rules, first)
+        ids = expand_block(symbols, rules, np.frombuffer(row["lengths"], "<u4"), first)
         yield from ((d, ids[a:b]) for d, a, b in zip(row["doc_ids"], starts, ends))
         return
     lengths = np.r_[1, np.frombuffer(row["lengths"], "<u4")].astype(np.int64)
