@@ -82,3 +82,26 @@ def test_dense_cells_match_all_pairs_and_skip_most_of_them():
         rows, distances = index.search(q, 5, np.inf)
         assert sorted(zip(np.round(distances, 6), rows))[:5] == expected
     assert index.compared < 0.1 * 100 * 4000
+
+
+@pytest.mark.parametrize("kind", ["counts", "weights", "dense"])
+def test_large_blocks_match_all_pairs(spark, monkeypatch, kind):
+    """Blocks compared by matrix products, in several pieces, with copies and ties."""
+    for name, value in (("INDEX_ROWS", 300), ("PART_ROWS", 400), ("FEW_ROWS", 1), ("PRODUCT_ROWS", 37),
+                        ("MATRIX_VALUES", 600 * 110), ("DIFFERENCE_VALUES", 600 * 50)):
+        monkeypatch.setattr(N, name, value)
+    rng = np.random.default_rng(12)
+    if kind == "dense":
+        train, test = np.round(rng.normal(size=(900, 20)), 1), np.round(rng.normal(size=(120, 20)), 1)
+        train[::7], test[5] = train[0], train[0]
+    else:
+        train, test = (word_counts(rng, n, weighted=kind == "weights") for n in (900, 120))
+    seen = []
+    compare = N.Nearest._compare_block
+    monkeypatch.setattr(N.Nearest, "_compare_block", lambda self, *a: (seen.append(1), compare(self, *a)))
+    near = N.Nearest(*zip(*[(np.flatnonzero(r), r[r != 0]) for r in test]), 3, train.shape[1])
+    split = [(np.flatnonzero(r), r[r != 0]) for r in train]
+    for at in (slice(0, 2), slice(2, 500), slice(500, 900)):
+        near.compare(np.arange(900)[at], np.zeros(900, int)[at], *map(list, zip(*split[at])))
+    expected = all_pairs(train, test, 3)
+    assert len(seen) > 8 and [[n[:2] for n in near.found(i)] for i in range(120)] == expected
