@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 
 from textsift.operators import evaluate
-from textsift.operators.models import ModelSpec, make_estimator, score, with_double_label
+from textsift.operators.models import ModelSpec, in_fixed_layout, make_estimator, score, with_double_label
 from textsift.operators.neighbours import dense_to_sparse_columns, knn_vote
 
 
@@ -110,3 +110,9 @@ def test_flag_best_first_on_ties(spark):
 def test_forest_depth_above_the_maximum_is_refused():
     with pytest.raises(ValueError, match="30"):
         make_estimator(ModelSpec("deep", "forest", {"max_depth": 31}), 10, 2)
+
+
+def test_forest_rows_lie_in_few_partitions(spark):
+    # Each partition sends its own statistics of every node: their number multiplies a forest's work.
+    layouts = [in_fixed_layout(spark.range(1000).repartition(n), "id").rdd.glom().collect() for n in (3, 40)]
+    assert layouts[0] == layouts[1] and len(layouts[0]) <= 8
