@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.linalg import Vectors
 
@@ -48,6 +48,21 @@ def test_forest_shortcut_equals_scoring_every_variant(spark, sample):
     assert np.allclose(*found) and found[0][0][1] > 0.1
 
 
+@pytest.mark.parametrize("kind, classifier", [
+    ("forest", lambda: RandomForestClassifier(featuresCol="scaled", labelCol="label_d", numTrees=10, maxDepth=8, seed=1)),
+    ("naive_bayes", lambda: NaiveBayes(featuresCol="scaled", labelCol="label_d", modelType="gaussian")),
+    ("mlp", lambda: MultilayerPerceptronClassifier(featuresCol="scaled", labelCol="label_d", layers=[4, 5, 3, 2], seed=1)),
+])
+def test_importance_scores_no_variants_and_equals_doing_so(spark, sample, monkeypatch, kind, classifier):
+    model = fitted(sample, classifier())
+    importance = lambda: sorted(map(tuple, explain.permutation_importance(sample, "id", model, kind, 4).collect()))
+    with monkeypatch.context() as patch:
+        patch.setitem(explain.JUDGES, kind, (type(None), None))
+        scored = importance()
+    monkeypatch.setattr(explain, "_scored_losses", None)
+    assert np.allclose(importance(), scored) and scored[0][1] > 0.1
+
+
 def test_threshold_curve_counts_rows_at_or_above(spark):
     rng = random.Random(1)
     rows = [(i, rng.randrange(2), rng.randrange(8) / 7) for i in range(60)]
