@@ -105,3 +105,12 @@ def test_large_blocks_match_all_pairs(spark, monkeypatch, kind):
         near.compare(np.arange(900)[at], np.zeros(900, int)[at], *map(list, zip(*split[at])))
     expected = all_pairs(train, test, 3)
     assert len(seen) > 8 and [[n[:2] for n in near.found(i)] for i in range(120)] == expected
+
+
+def test_search_sends_few_copies_of_many_rows():
+    # One block for all test rows would send each of them to over a hundred parts.
+    for n_test, n_train in ((37_500, 112_500), (225_000, 675_000), (100, 2_000_000), (500_000, 1_000)):
+        blocks, parts = N.layout(n_test, n_train)
+        assert n_test <= blocks * N.BLOCK_ROWS and blocks * parts <= N.MOST_GROUPS
+        assert n_test * parts + n_train * blocks <= 12 * (n_test + n_train)
+    assert N.layout(0, 0) == (1, 1)
